@@ -15,8 +15,6 @@ from pyspark.sql import types as T
 
 MONEY = T.DecimalType(18, 2)
 PERCENT = T.DecimalType(10, 4)
-_HUNDRED = F.lit(Decimal("100")).cast(T.DecimalType(3, 0))
-_ONE_HUNDREDTH = F.lit(Decimal("0.01"))
 
 
 def _col(c: str | Column) -> Column:
@@ -30,7 +28,8 @@ def money(c: str | Column) -> Column:
 
 def net_amount(total: str | Column = "total_amount", pct: str | Column = "discount_pct") -> Column:
     """Exact ``total x (1 - pct / 100)``; NULL if either is NULL, never clamped or rounded."""
-    return money(total) * (_HUNDRED - _col(pct).cast(PERCENT)) * _ONE_HUNDREDTH
+    hundred = F.lit(Decimal("100")).cast(T.DecimalType(3, 0))
+    return money(total) * (hundred - _col(pct).cast(PERCENT)) * F.lit(Decimal("0.01"))
 
 
 def as_double(c: str | Column) -> Column:
