@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.functions.dates import month_label
-from orderlens.functions.money import ratio
+from orderlens.functions.money import money, ratio
 
 
 def category_month_revenue(order_lines: DataFrame) -> DataFrame:
@@ -48,12 +49,19 @@ def revenue_share(totals: DataFrame) -> DataFrame:
     ).orderBy("month")
 
 
-def line_weight(quantity: str | Column = "quantity", unit_price: str | Column = "unit_price") -> Column:
-    """Allocation weight of a line: quantity x price when positive, else 0 (NULL counts 0)."""
+# Allocations are exact integers of 1e-8 currency units: a net amount has at
+# most eight decimals (two for money, four for the discount percentage, two
+# for the division by 100), and line weights are whole cents.
+NET_UNITS_PER_CURRENCY = 100_000_000
+UNITS = T.DecimalType(38, 0)
+
+
+def line_weight_cents(quantity: str | Column = "quantity", unit_price: str | Column = "unit_price") -> Column:
+    """Allocation weight of a line in cents: quantity x price when positive, else 0 (NULL counts 0)."""
     q = F.col(quantity) if isinstance(quantity, str) else quantity
     p = F.col(unit_price) if isinstance(unit_price, str) else unit_price
-    w = q.cast("double") * p
-    return F.when(w > 0, w).otherwise(F.lit(0.0))
+    cents = (q.cast(T.DecimalType(10, 0)) * money(p) * F.lit(100)).cast(UNITS)
+    return F.when(cents > 0, cents).otherwise(F.lit(0).cast(UNITS))
 
 
 def allocate_net(net_orders: DataFrame, items: DataFrame, by: list[str]) -> DataFrame:
@@ -62,33 +70,72 @@ def allocate_net(net_orders: DataFrame, items: DataFrame, by: list[str]) -> Data
     A line's share is net x weight / (sum of the order's weights), or an
     equal split when all weights are 0. Lines are first reduced to one row
     per (order, ``by``) with their weight and line count, so the join with
-    the orders carries aggregates instead of raw lines. Returns the order
-    columns, ``by`` and ``allocated`` (double).
+    the orders carries aggregates instead of raw lines.
+
+    Shares are computed in whole 1e-8 units and truncated towards zero; what
+    truncation leaves over goes to the order's lowest ``by`` value (NULL
+    first), so every order row's net is conserved exactly and sums do not
+    depend on the order in which Spark adds them. Identical order rows are
+    each allocated in full. Returns the order columns, ``by`` and
+    ``allocated_units`` (decimal(38,0) in 1e-8 currency units).
     """
+    order_cols = [c for c in net_orders.columns if c != "order_id"]
     per_key = items.groupBy("order_id", *by).agg(
-        F.sum(line_weight()).alias("_w"), F.count(F.lit(1)).alias("_n")
+        F.sum(line_weight_cents()).alias("_w"), F.count(F.lit(1)).cast(UNITS).alias("_n")
     )
     per_order = Window.partitionBy("order_id")
     per_key = per_key.select(
-        "*", F.sum("_w").over(per_order).alias("_order_w"), F.sum("_n").over(per_order).alias("_order_n")
+        "*",
+        F.sum("_w").over(per_order).alias("_order_w"),
+        F.sum("_n").over(per_order).alias("_order_n"),
+        F.count(F.lit(1)).over(per_order).alias("_groups"),
     )
     joined = net_orders.join(per_key, "order_id", "inner")
-    net = F.col("net_amount").cast("double")
-    allocated = F.when(F.col("_order_w") > 0, net * F.col("_w") / F.col("_order_w")).otherwise(
-        net * F.col("_n") / F.col("_order_n")
+    by_weight = F.col("_order_w") > 0
+    joined = joined.withColumns(
+        {
+            "_units": (F.col("net_amount") * F.lit(NET_UNITS_PER_CURRENCY)).cast(UNITS),
+            "_wt": F.when(by_weight, F.col("_w")).otherwise(F.col("_n")),
+            "_tot": F.when(by_weight, F.col("_order_w")).otherwise(F.col("_order_n")),
+        }
+    )
+    joined = joined.withColumn("_share", F.expr("(_units * _wt) div _tot").cast(UNITS))
+    # One partition per distinct order row; identical rows (k copies) share
+    # it, so the shares summed there are k times one row's shares.
+    row = Window.partitionBy("order_id", *order_cols)
+    joined = joined.withColumns(
+        {
+            "_rows": F.count(F.lit(1)).over(row),
+            "_row_shares": F.sum("_share").over(row),
+            "_lowest": F.rank().over(row.orderBy(*[F.col(b).asc_nulls_first() for b in by])) == 1,
+        }
+    )
+    leftover = F.col("_units") - F.expr("_row_shares div (_rows div _groups)").cast(UNITS)
+    allocated = F.col("_share") + F.when(F.col("_lowest"), leftover).otherwise(F.lit(0).cast(UNITS))
+    return joined.withColumn("allocated_units", allocated.cast(UNITS)).drop(
+        "_w", "_n", "_order_w", "_order_n", "_groups", "_units", "_wt", "_tot", "_share", "_rows", "_row_shares", "_lowest"
     )
-    return joined.withColumn("allocated", allocated).drop("_w", "_n", "_order_w", "_order_n")
+
+
+def units_to_currency(c: str | Column) -> Column:
+    """Turn a sum of 1e-8 allocation units into a double currency amount."""
+    return (F.col(c) if isinstance(c, str) else c).cast("double") / F.lit(float(NET_UNITS_PER_CURRENCY))
 
 
 def allocated_revenue_share(net_orders: DataFrame, items: DataFrame) -> DataFrame:
     """Category share of monthly revenue where each order's net counts once.
 
     Uses order rows with a known date and net; orders without lines add nothing.
+    Sums are exact in allocation units; the share is the ratio of those sums.
     """
     dated = net_orders.where(F.col("order_date").isNotNull() & F.col("net_amount").isNotNull())
     alloc = allocate_net(dated, items, ["category"]).withColumn("month", month_label("order_date"))
-    per_cat = alloc.groupBy("month", "category").agg(F.sum("allocated").alias("category_revenue_per_month"))
-    per_cat = per_cat.withColumn(
-        "monthly_total_revenue", F.sum("category_revenue_per_month").over(Window.partitionBy("month"))
+    per_cat = alloc.groupBy("month", "category").agg(F.sum("allocated_units").alias("_cat"))
+    per_cat = per_cat.withColumn("_month", F.sum("_cat").over(Window.partitionBy("month")))
+    return per_cat.select(
+        "month",
+        "category",
+        units_to_currency("_cat").alias("category_revenue_per_month"),
+        units_to_currency("_month").alias("monthly_total_revenue"),
+        ratio("_cat", "_month").alias("revenue_share"),
     )
-    return per_cat.withColumn("revenue_share", ratio("category_revenue_per_month", "monthly_total_revenue"))

@@ -5,20 +5,34 @@ WITH o_clean AS (
 i_clean AS (
   SELECT DISTINCT item_id, order_id, product_id, quantity, unit_price, category FROM order_items
   WHERE order_id IS NOT NULL),
-o_net AS (SELECT *, CAST(total_amount AS DECIMAL(18,2)) * (100 - CAST(discount_pct AS DECIMAL(10,4))) * 0.01 AS net_amount FROM o_clean)
-, lines AS (
-  SELECT o.order_id, o.customer_id, o.order_date, o.status, o.total_amount, o.discount_pct, o.net_amount, i.category,
-         CASE WHEN CAST(i.quantity AS DOUBLE) * i.unit_price > 0 THEN CAST(i.quantity AS DOUBLE) * i.unit_price ELSE 0 END AS w
-  FROM o_net o JOIN i_clean i ON o.order_id = i.order_id
-  WHERE o.order_date IS NOT NULL AND o.net_amount IS NOT NULL),
-alloc AS (
-  SELECT strftime(order_date, '%Y-%m') AS month, category,
-         CASE WHEN SUM(w) OVER r > 0 THEN CAST(net_amount AS DOUBLE) * w / SUM(w) OVER r
-              ELSE CAST(net_amount AS DOUBLE) / COUNT(*) OVER r END AS a
-  FROM lines
-  WINDOW r AS (PARTITION BY order_id, customer_id, order_date, status, total_amount, discount_pct)),
-cat AS (SELECT month, category, SUM(a) AS category_revenue_per_month FROM alloc GROUP BY 1, 2)
-SELECT month, category, category_revenue_per_month,
-  SUM(category_revenue_per_month) OVER (PARTITION BY month) AS monthly_total_revenue,
-  category_revenue_per_month / NULLIF(SUM(category_revenue_per_month) OVER (PARTITION BY month), 0) AS revenue_share
-FROM cat
+o_net AS (
+  SELECT row_number() OVER () AS row_id, order_id, order_date,
+         CAST(CAST(CAST(total_amount AS DECIMAL(18,2)) * (100 - CAST(discount_pct AS DECIMAL(10,4))) AS DECIMAL(38,6)) * 1000000 AS HUGEINT) AS units
+  FROM o_clean
+  WHERE order_date IS NOT NULL AND total_amount IS NOT NULL AND discount_pct IS NOT NULL),
+line_w AS (
+  SELECT order_id, category,
+         CASE WHEN CAST(quantity AS DECIMAL(38,0)) * CAST(unit_price AS DECIMAL(18,2)) * 100 > 0
+              THEN CAST(CAST(quantity AS DECIMAL(38,0)) * CAST(unit_price AS DECIMAL(18,2)) * 100 AS HUGEINT)
+              ELSE CAST(0 AS HUGEINT) END AS cents
+  FROM i_clean),
+order_w AS (
+  SELECT order_id, SUM(cents) AS w_all, CAST(COUNT(*) AS HUGEINT) AS n_all FROM line_w GROUP BY order_id),
+cat_w AS (
+  SELECT order_id, category, SUM(cents) AS w, CAST(COUNT(*) AS HUGEINT) AS n FROM line_w GROUP BY order_id, category),
+shares AS (
+  SELECT o.row_id, o.order_date, o.units, c.category,
+         CASE WHEN t.w_all > 0 THEN (o.units * c.w) // t.w_all ELSE (o.units * c.n) // t.n_all END AS share
+  FROM o_net o JOIN cat_w c ON o.order_id = c.order_id JOIN order_w t ON o.order_id = t.order_id),
+fixed AS (
+  SELECT order_date, category,
+         share + CASE WHEN row_number() OVER (PARTITION BY row_id ORDER BY category ASC NULLS FIRST) = 1
+                      THEN units - SUM(share) OVER (PARTITION BY row_id) ELSE 0 END AS a
+  FROM shares),
+cat AS (SELECT strftime(order_date, '%Y-%m') AS month, category, SUM(a) AS u FROM fixed GROUP BY 1, 2),
+mon AS (SELECT month, category, u, SUM(u) OVER (PARTITION BY month) AS mu FROM cat)
+SELECT month, category,
+  CAST(u AS DOUBLE) / 100000000.0 AS category_revenue_per_month,
+  CAST(mu AS DOUBLE) / 100000000.0 AS monthly_total_revenue,
+  CAST(u AS DOUBLE) / NULLIF(CAST(mu AS DOUBLE), 0) AS revenue_share
+FROM mon
