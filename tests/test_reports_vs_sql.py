@@ -7,12 +7,12 @@ from pathlib import Path
 
 import pytest
 
-from orderlens.plans import reports
+from orderlens.plans import job, reports
 from tests.compare import assert_same
 from tests.conftest import data_root
 
 SQL_DIR = Path(reports.__file__).parent / "sql"
-MODULES = [reports]
+MODULES = [reports, job]
 
 
 def _report(name):
