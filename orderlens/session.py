@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins and
@@ -50,7 +51,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     consumer, which matters for plans that use a nondeterministic row id.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Without a cached copy, writing the checkpoint would compute the plan a
+    # second time after the job that materialises it.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
 
 
 def local_path(path: str) -> str:
