@@ -17,7 +17,11 @@ def duck_query(root: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{Path(root) / (t + '.parquet')}')")
+        path = Path(root) / (t + ".parquet")
+        if not path.exists():
+            continue
+        source = path / "*.parquet" if path.is_dir() else path
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
