@@ -7,12 +7,12 @@ from pathlib import Path
 
 import pytest
 
-from orderlens.plans import analytics, job, reports, streams
+from orderlens.plans import analytics, job, loads, reports, streams
 from tests.compare import assert_same
 from tests.conftest import data_root
 
 SQL_DIR = Path(reports.__file__).parent / "sql"
-MODULES = [reports, job, analytics, streams]
+MODULES = [reports, job, analytics, streams, loads]
 
 
 def _report(name):
