@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import current, linking, monthly, products, segments, sequences, sketches
+from orderlens.operators import current, forecast, linking, monthly, products, segments, sequences, sketches
+from orderlens.operators.revenue import units_to_currency
+from orderlens.session import cut_lineage
 from orderlens.plans.shop import Shop, emit
 
 
@@ -118,6 +120,18 @@ def top_products_by_allocated_revenue(spark: SparkSession, root: str) -> DataFra
     return products.top_products_by_allocated_revenue(shop.current_orders, shop.items)
 
 
+def monthly_revenue_forecast(spark: SparkSession, root: str, horizon: int = 3, window: int = 24) -> DataFrame:
+    """Next months' allocated net revenue per category from a linear trend over recent months."""
+    shop = Shop(spark, root)
+    units = products.category_month_units(shop.current_orders, shop.items)
+    # One row per (month, category): small, and read twice below.
+    history = cut_lineage(units.select("month", "category", units_to_currency("_units").alias("revenue")))
+    last = forecast.last_history_month(history)
+    if last is None:
+        return forecast.trend_forecast(history, 0, horizon, window).limit(0)
+    return forecast.trend_forecast(history, last, horizon, window)
+
+
 def product_return_rate(spark: SparkSession, root: str) -> DataFrame:
     shop = Shop(spark, root)
     return products.product_return_rate(shop.current_orders, shop.items, shop.returns)
