@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import current, forecast, linking, monthly, products, segments, sequences, sketches
+from orderlens.operators import current, forecast, linking, monthly, products, propensity, segments, sequences, sketches
 from orderlens.operators.revenue import units_to_currency
 from orderlens.session import cut_lineage
 from orderlens.plans.shop import Shop, emit
@@ -132,6 +132,17 @@ def monthly_revenue_forecast(spark: SparkSession, root: str, horizon: int = 3, w
     return forecast.trend_forecast(history, last, horizon, window)
 
 
+def return_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    """Every dated current order scored by a return model trained on the training split."""
+    shop = Shop(spark, root)
+    # Training makes many passes over the features; materialise them once.
+    features = cut_lineage(
+        propensity.order_features(shop.current_orders, shop.items, shop.current_customers, shop.returns)
+    )
+    model = propensity.fit_return_model(features)
+    return propensity.score_orders(model, features)
+
+
 def product_return_rate(spark: SparkSession, root: str) -> DataFrame:
     shop = Shop(spark, root)
     return products.product_return_rate(shop.current_orders, shop.items, shop.returns)
