@@ -1,8 +1,8 @@
 """Monthly revenue by category, as line-repeated sums and as allocated shares.
 
-The line-repeated figures add an order's whole net once per line it has,
-which is how the original job computed them; they overstate revenue for
-multi-line orders and are kept for continuity. The allocated figures split
+The line-repeated figures add an order's whole net once per line it has;
+they overstate revenue for multi-line orders and are kept because existing
+dashboards read them. The allocated figures split
 each order's net across its lines by line value, so every order counts once.
 """
 
