@@ -77,8 +77,10 @@ def rank_within(
     tie_start = positioned.groupBy(*[F.col(c).alias(renamed[c]) for c in keys]).agg(
         F.min("_pos").alias("_tie_start")
     )
-    group_start = positioned.groupBy(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(group_cols)]).agg(
-        F.min("_pos").alias("_group_start")
+    # A group's first position is its smallest tie start: aggregate the
+    # per-(group, value) table instead of scanning every row again.
+    group_start = tie_start.groupBy(*[F.col(renamed[c]).alias(f"_g{i}") for i, c in enumerate(group_cols)]).agg(
+        F.min("_tie_start").alias("_group_start")
     )
     ranks = tie_start.join(
         group_start, [tie_start[renamed[c]].eqNullSafe(group_start[f"_g{i}"]) for i, c in enumerate(group_cols)]
