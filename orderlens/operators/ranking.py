@@ -71,7 +71,13 @@ def rank_within(
     minus the first position of its group.
     """
     order_value = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    positioned = with_global_position(df, [*[F.col(c).asc_nulls_first() for c in group_cols], order_value], "_pos")
+    # Tied rows may take any order; a hash of the whole row spreads a large
+    # tie group (say, every zero spend of a big country) over several range
+    # partitions instead of one.
+    spread = F.xxhash64(*[F.col(c) for c in df.columns]).asc()
+    positioned = with_global_position(
+        df, [*[F.col(c).asc_nulls_first() for c in group_cols], order_value, spread], "_pos"
+    )
     keys = [*group_cols, value]
     renamed = {c: f"_k{i}" for i, c in enumerate(keys)}
     tie_start = positioned.groupBy(*[F.col(c).alias(renamed[c]) for c in keys]).agg(
