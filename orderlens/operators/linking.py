@@ -1,12 +1,8 @@
 """Customer ids linked through shared email addresses, as connected components.
 
-The graph is bipartite: customer ids on one side, normalised emails on the
-other, one edge per distinct (customer, email). Components are found by
-minimum-label propagation: each email takes the smallest label among its
-customers, each customer the smallest label among its emails and itself,
-until no label changes. Every round is two aggregations and two joins with
-per-key tables; the labels are written to the checkpoint folder each round
-so the plan stays short and a lost executor recomputes one round only.
+Each email links its smallest customer id to every other one that uses it, so
+an address with many users adds one link per user. The components of those
+links are the clusters.
 """
 
 from __future__ import annotations
@@ -15,9 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.labels import canonical_label
-from orderlens.session import cut_lineage
-
-MAX_ROUNDS = 10_000
+from orderlens.operators.components import connected_components
 
 
 def email_edges(raw_customers: DataFrame) -> DataFrame:
@@ -31,29 +25,18 @@ def email_edges(raw_customers: DataFrame) -> DataFrame:
     )
 
 
-def connected_customers(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_customers(edges: DataFrame) -> DataFrame:
     """Per customer id of ``edges``: the smallest customer id of its component and the component size."""
-    edges = cut_lineage(edges)
-    labels = cut_lineage(edges.select("customer_id").distinct().withColumn("label", F.col("customer_id")))
-    for _ in range(max_rounds):
-        email_label = edges.join(labels, "customer_id").groupBy("email").agg(F.min("label").alias("_el"))
-        proposed = edges.join(email_label, "email").groupBy("customer_id").agg(F.min("_el").alias("_nl"))
-        updated = labels.join(proposed, "customer_id", "left").select(
-            "customer_id",
-            F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label"))).alias("label"),
-            (F.col("_nl") < F.col("label")).alias("_changed"),
-        )
-        updated = cut_lineage(updated)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"email clusters did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "customer_id", F.col("label").alias("cluster_id"), "cluster_size"
+    first = edges.groupBy("email").agg(F.min("customer_id").alias("first_id"))
+    clusters = connected_components(edges.join(first, "email"), "customer_id", "first_id")
+    labels = (
+        edges.select("customer_id")
+        .distinct()
+        .join(clusters, F.col("customer_id") == F.col("node"), "left")
+        .select("customer_id", F.coalesce("component", "customer_id").alias("cluster_id"))
     )
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("customer_id", "cluster_id", "cluster_size")
 
 
 def customer_email_clusters(raw_customers: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -25,14 +24,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder). Only when neither is set, as in local runs, a fresh local
-    folder is created and registered.
+    folder). When neither is set, a session with a local master gets a fresh
+    local folder; on a cluster that is an error, because other machines could
+    not read what one of them writes there.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="orderlens-ckpt-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
@@ -60,18 +62,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         kept.unpersist()
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local file-system checks."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def is_local_dir(path: str) -> bool:
-    return os.path.isdir(local_path(path))
