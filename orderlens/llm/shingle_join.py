@@ -18,8 +18,8 @@ Guarantees, 2018), carried over from overlap to Jaccard:
 Exact copies are joined before, by a digest of their set. Large groups of near copies
 never expand into all pairs: each list first links its members to one
 leader, and only members that are still in different components are then compared
-one by one. A pair that shares a list is compared exactly, after an upper bound on
-its overlap has ruled out most that cannot link.
+one by one. A pair that shares a list is compared exactly, after short signatures
+have ruled out most that cannot link.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.texts import map_slices, mix, shingle_sets, slices
@@ -48,12 +48,17 @@ CHUNK = 1 << 12
 # Two linked sets differ in all of their first ``FIRST`` rare shingles with a chance below 1e-14,
 # rarer than two shingles with the same hash, so heavy sets enter no more lists than that.
 FIRST = 32
-# Slots for the upper bound on an overlap, and the largest set whose slots cannot overflow.
-SLOTS = 64
-MOST_SLOTTED = (1 << 16) - 1
+# Signatures have two parts. In the first, each shingle flips one of ``FLIPS`` bits, so two sets differ in no more bits
+# than shingles. The second has one bit for the first shingle in each of ``BINS`` bins and serves large sets: linked ones
+# differ in a tenth of the bits on average, and pairs further than ``SPREADS`` standard deviations above that (a chance
+# below 1e-11) are not compared.
+FLIPS = 1024
+BINS = 256
+SPREADS = 7
 # Bits that tell which sets have a possible partner.
 PARTNER_BITS = 1 << 25
-ROUNDS = 2
+# Times that lists compare their members with a leader before all that are left are compared with each other.
+ROUNDS = 4
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -83,10 +88,12 @@ def corpus_order(documents: DataFrame) -> Order:
             counts += np.bincount(_cell(np.concatenate(shingle_sets(part["text"], WORDS))), minlength=CELLS)
         chunks = counts.reshape(-1, CHUNK)
         used = np.flatnonzero(chunks.any(axis=1))
-        yield pa.RecordBatch.from_pydict({"chunk": used, "counts": pa.array([chunks[c].astype("<u4").tobytes() for c in used], pa.binary())})
+        # in the fewest bytes that hold the largest count
+        packed = [chunks[c].astype(np.min_scalar_type(chunks[c].max())).tobytes() for c in used]
+        yield pa.RecordBatch.from_pydict({"chunk": used, "counts": pa.array(packed, pa.binary())})
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, "<u4").astype("<i8") for c in rows["counts"])
+        total = sum(np.frombuffer(c, f"u{len(c) // CHUNK}").astype("<i8") for c in rows["counts"])
         return pd.DataFrame({"chunk": rows["chunk"].iloc[:1], "counts": [total.tobytes()]})
 
     schema = "chunk long, counts binary"
@@ -136,22 +143,30 @@ def node(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """Both parts, as numbers of 64 bits. Empty bins have the bit 0."""
+    flips = np.bincount((shingles // np.uint64(2 * BINS) % np.uint64(FLIPS)).astype(np.int64), minlength=FLIPS) % 2
+    bits = np.zeros(BINS, np.uint8)
+    downwards = shingles[::-1]
+    bits[(downwards % np.uint64(BINS)).astype(np.int64)] = downwards // np.uint64(BINS) % np.uint64(2)
+    return np.packbits(np.concatenate([flips.astype(np.uint8), bits])).view(np.int64)
+
+
 def set_index(documents: DataFrame, order: Order) -> DataFrame:
-    """Per document its number of shingles, digest, lists, and counts by slot."""
+    """Per document its number of shingles, digest, lists and signature."""
     shared = documents.sparkSession.sparkContext.broadcast(order)
 
     def make(part: pa.RecordBatch) -> dict:
         sets = shingle_sets(part["text"], WORDS)
-        slots = [np.bincount((s % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS) for s in sets]
         return {
             "doc_id": part["doc_id"],
             "n_shingles": [len(s) for s in sets],
             "node": [node(s) for s in sets],
             "keys": [list_keys(s, shared.value).view(np.int64) for s in sets],
-            "slots": [np.minimum(s, MOST_SLOTTED).astype("<u2").tobytes() for s in slots],
+            "signature": [signature(s) for s in sets],
         }
 
-    fields = {"doc_id": "long", "n_shingles": "long", "node": "long", "keys": "array<long>", "slots": "binary"}
+    fields = {"doc_id": "long", "n_shingles": "long", "node": "long", "keys": "array<long>", "signature": "array<long>"}
     return map_slices(documents.select("doc_id", "text"), fields, make)
 
 
@@ -183,20 +198,29 @@ def sets_with_partners(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     return map_slices(documents.select("text"), {"node": "long", "shingles": "binary"}, make).groupBy("node").agg(F.first("shingles").alias("shingles"))
 
 
-def _links(overlap: np.ndarray, total: np.ndarray) -> np.ndarray:
-    return 100 * overlap >= PERCENT * (total - overlap)
+def may_link() -> Column:
+    """Whether sizes and signatures of two sets, in columns n_a, n_b, signature_a and signature_b, allow a link."""
+    low, high = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
 
+    def differ(first: int, last: int) -> Column:
+        return sum(F.bit_count(F.col("signature_a")[k].bitwiseXOR(F.col("signature_b")[k])) for k in range(first // 64, last // 64))
+
+    # bins that hold a shingle of either set
+    used = F.least(F.lit(BINS), low * 100 / PERCENT)
+    share = (100 - PERCENT) / 200
+    apart = (low + high) * (100 - PERCENT) / (100 + PERCENT)
+    close = differ(FLIPS, FLIPS + BINS) <= share * used + SPREADS * F.sqrt(share * (1 - share) * used)
+    return (100 * low >= PERCENT * high) & (differ(0, FLIPS) <= apart) & close
 
-def verified(pairs: DataFrame, sizes: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets link."""
 
-    def may_link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            if len(rows):
-                a, b = (np.frombuffer(b"".join(rows[c]), "<u2").reshape(-1, SLOTS).astype(np.int64) for c in ("slots_a", "slots_b"))
-                n_a, n_b = rows["n_a"].to_numpy(), rows["n_b"].to_numpy()
-                open_ended = np.maximum(n_a, n_b) > MOST_SLOTTED
-                yield rows.loc[open_ended | _links(np.minimum(a, b).sum(axis=1), n_a + n_b), ["a", "b"]]
+def described(pairs: DataFrame, sizes: DataFrame, side: str) -> DataFrame:
+    """Add the size and signature of the sets in column ``side``."""
+    names = {"node": side, "n_shingles": f"n_{side}", "signature": f"signature_{side}"}
+    return pairs.join(sizes.select(*(F.col(c).alias(name) for c, name in names.items())), side)
+
+
+def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets link."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,50 +228,52 @@ def verified(pairs: DataFrame, sizes: DataFrame, sets: DataFrame) -> DataFrame:
             for x, y in zip(batch["shingles_a"], batch["shingles_b"]):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
                 both = np.sort(np.concatenate([x, y]))
-                kept.append(bool(_links((both[1:] == both[:-1]).sum(), len(both))))
+                overlap = int((both[1:] == both[:-1]).sum())
+                kept.append(100 * overlap >= PERCENT * (len(both) - overlap))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    def of(table: DataFrame, side: str, **columns: str) -> DataFrame:
-        return table.select(F.col("node").alias(side), *(F.col(c).alias(f"{name}_{side}") for name, c in columns.items()))
-
-    features = {"n": "n_shingles", "slots": "slots"}
-    near = pairs.join(of(sizes, "a", **features), "a").join(of(sizes, "b", **features), "b")
-    near = near.where(100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")).mapInPandas(may_link, "a long, b long")
-    full = near.join(of(sets, "a", shingles="shingles"), "a").join(of(sets, "b", shingles="shingles"), "b")
-    return full.mapInArrow(link, "a long, b long")
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
+    return pairs.select("a", "b", "shingles_a", "shingles_b").mapInArrow(link, "a long, b long")
 
 
 def linked_sets(documents: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Links between different sets, enough to connect all that are connected.
+    """One row (node, component) per set that links with another.
 
-    ``sizes`` has one row per distinct set: node, n_shingles, keys and slots.
+    ``sizes`` has one row per distinct set: node, n_shingles, keys and signature.
     """
     entries = sizes.select("node", F.explode("keys").alias("key"))
-    shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     entries = cut_lineage(entries.join(shared, "key"))
+    # The original of edited copies meets more sets than they do, so it leads first; then chance has a growing say.
+    company = entries.groupBy("node").agg(F.sum("n").alias("company"))
+    entries = cut_lineage(entries.drop("n").join(company, "node"))
     # Kept in partitions by node, so that comparing pairs moves no set on the first side.
     sets = sets_with_partners(documents, entries.select("node").distinct()).persist(StorageLevel.MEMORY_AND_DISK)
-    links = None
+    components = sizes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     open_entries = entries.withColumn("component", F.col("node"))
     for turn in range(ROUNDS + 1):
         if turn < ROUNDS:
-            leader = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node"))["node"]
-            pairs = open_entries.join(open_entries.groupBy("key").agg(leader.alias("leader")), "key")
-            pairs = pairs.where("node != leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
+            chance = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1000)) / 1000
+            weight = F.col("company") * (1 - chance * turn / ROUNDS)
+            leader = F.max(F.struct(weight, F.col("node").alias("b"), F.col("component").alias("other"))).alias("leader")
+            pairs = open_entries.join(open_entries.groupBy("key").agg(leader), "key").where("component != leader.other")
+            pairs = pairs.select(F.col("node").alias("a"), "leader.b").distinct()
+            pairs = described(described(pairs, sizes, "a"), sizes, "b").where(may_link())
         else:
-            other = open_entries.select("key", F.col("node").alias("other"), F.col("component").alias("other_component"))
-            pairs = open_entries.join(other, "key").where("component < other_component")
-            pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-        found = cut_lineage(verified(pairs.distinct(), sizes, sets))
-        links = found if links is None else links.union(found)
+            ones = described(open_entries.select("key", "component", F.col("node").alias("a")), sizes, "a")
+            others = described(open_entries.select(F.col("key").alias("same"), F.col("component").alias("other"), F.col("node").alias("b")), sizes, "b")
+            pairs = ones.join(others, (F.col("key") == F.col("same")) & (F.col("component") < F.col("other")) & may_link())
+        found = verified(pairs.select("a", "b").distinct(), sets)
+        components = connected_components(components.union(found), "a", "b").toDF("a", "b")
         if turn < ROUNDS:
             # Lists whose members are all connected by now have nothing left to tell.
-            components = cut_lineage(connected_components(links, "a", "b"))
-            labelled = entries.join(components, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+            named = components.toDF("node", "component")
+            labelled = open_entries.drop("component").join(named, "node", "left").withColumn("component", F.coalesce("component", "node"))
             ends = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            open_entries = cut_lineage(labelled.join(ends.where("low != high").select("key"), "key"))
+            open_entries = cut_lineage(labelled.join(ends.where("low != high").select("key"), "key").select("key", "node", "company", "component"))
     sets.unpersist()
-    return links
+    return components.toDF("node", "component")
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
@@ -259,9 +285,9 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     """
     index = cut_lineage(set_index(documents, corpus_order(documents)))
     filled = index.where("n_shingles > 0")
-    one = filled.groupBy("node").agg(F.min(F.struct("doc_id", "n_shingles", "keys", "slots")).alias("one"))
+    one = filled.groupBy("node").agg(F.min(F.struct("doc_id", "n_shingles", "keys", "signature")).alias("one"))
     sizes = cut_lineage(one.select("node", "one.*"))
-    components = connected_components(linked_sets(documents, sizes), "a", "b")
+    components = linked_sets(documents, sizes)
     # doc_id may be null in a set's first row only if it is null in all
     smallest = filled.groupBy("node").agg(F.min("doc_id").alias("smallest"))
     labelled = smallest.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
