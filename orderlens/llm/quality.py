@@ -72,6 +72,14 @@ def describe(texts: pa.Array) -> Vectors:
     return Vectors(bounds, keys % WORD_BUCKETS, (values / norms[keys // WORD_BUCKETS]), stats)
 
 
+def joined(parts: list[Vectors]) -> Vectors:
+    """The vectors of several groups of texts as one."""
+    sizes = np.concatenate([np.zeros(1, np.int64), *(np.diff(p.bounds) for p in parts)])
+    stats = np.concatenate([np.zeros((0, N_STATS)), *(p.stats for p in parts)])
+    buckets = np.concatenate([np.zeros(0, np.int32), *(p.buckets.astype(np.int32) for p in parts)])
+    return Vectors(np.cumsum(sizes), buckets, np.concatenate([np.zeros(0), *(p.values for p in parts)]), stats)
+
+
 def _sums(rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sums of consecutive rows between bounds; an empty range gives zeros."""
     total = np.zeros((len(bounds) - 1, rows.shape[1]))
@@ -108,7 +116,7 @@ class FactorisationMachine:
         return 1 / (1 + np.exp(-np.clip(self.parts(x)[0], -30, 30)))
 
 
-def fit(x: Vectors, labels: np.ndarray, epochs: int = 10, batch: int = 64, rate: float = 0.05, decay: float = 1e-4) -> FactorisationMachine:
+def fit(x: Vectors, labels: np.ndarray, epochs: int = 6, batch: int = 64, rate: float = 0.05, decay: float = 1e-4) -> FactorisationMachine:
     """Fit by AdaGrad on the logistic loss. With one class only, every score is that class's smoothed share."""
     rng = np.random.default_rng(11)
     n = len(labels)
@@ -160,13 +168,9 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> F
     marks = labels.where("doc_id is not null and quality is not null").where(~held_out())
     chosen = sample(marks.groupBy("doc_id").agg(F.min("quality").alias("quality")), "doc_id", rows)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    found = texts.select("text", "quality").limit(2 * rows).toArrow().combine_chunks()
-    column = pa.concat_arrays(found["text"].chunks) if found.num_rows else pa.array([], pa.string())
-    y = found["quality"].to_numpy().astype(float)
-    if not len(column):
-        empty = Vectors(np.zeros(1, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros((0, N_STATS)))
-        return fit(empty, y)
-    return fit(describe(column), y)
+    found = texts.select("text", "quality").limit(2 * rows).toArrow()
+    x = joined([describe(part["text"]) for part in slices(iter(found.to_batches()), "text")])
+    return fit(x, found["quality"].to_numpy().astype(float))
 
 
 def score_documents(documents: DataFrame, model: FactorisationMachine) -> DataFrame:
