@@ -58,7 +58,7 @@ SPREADS = 7
 # Bits that tell which sets have a possible partner.
 PARTNER_BITS = 1 << 25
 # Times that lists compare their members with a leader before all that are left are compared with each other.
-ROUNDS = 4
+ROUNDS = 1
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 
 
