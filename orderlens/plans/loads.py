@@ -10,16 +10,17 @@ then records the days as committed in a progress table.
 
 Several consecutive days (a quarter by default, ``days_per_job``) go into
 one Spark job; each still lands in its own ``load_day`` partition. A run that stopped part-way
-resumes after the last committed day. If it stopped after the rows of a
+resumes with the last committed day, which may have received more rows since. If it stopped after the rows of a
 batch were written but before its days were recorded, the batch runs
 again and its rows, already present, are not added twice.
 """
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,10 +76,18 @@ def committed_days(spark: SparkSession, target: str) -> set:
     return {r["load_day"] for r in spark.read.schema(PROGRESS_SCHEMA).parquet(path).collect()}
 
 
+def _midnight(day: date) -> Column:
+    """The first moment of a UTC day."""
+    return F.timestamp_seconds(F.lit((day - date(1970, 1, 1)).days * 86400))
+
+
 def load_days(spark: SparkSession, raw: DataFrame, target: str, days: list) -> None:
     """Load the raw rows that arrived on ``days`` into the target and record the days."""
     day = utc_day(LANDED_AT)
-    batch = raw.where(day.isin(days)).groupBy(*ORDER_COLUMNS).agg(F.min(day).alias("load_day"))
+    # The range reaches the scan; the exact days are picked from it.
+    since, until = min(days), max(days) + timedelta(days=1)
+    arrived = raw.where((F.col(LANDED_AT) >= _midnight(since)) & (F.col(LANDED_AT) < _midnight(until)))
+    batch = arrived.where(day.isin(days)).groupBy(*ORDER_COLUMNS).agg(F.min(day).alias("load_day"))
     batch = batch.persist()
     try:
         ok = has_keys(ORDERS.required)
@@ -96,14 +105,16 @@ def load_days(spark: SparkSession, raw: DataFrame, target: str, days: list) -> N
 
 
 def run_incremental_load(spark: SparkSession, raw: DataFrame, target: str, days_per_job: int = DAYS_PER_JOB) -> None:
-    """Load every arrival day not yet committed, oldest first."""
+    """Load every arrival day from the last committed one on, oldest first.
+
+    The last committed day is loaded again, since more rows may have arrived
+    on it after the run that committed it; rows already held are not added.
+    """
     done = committed_days(spark, target)
-    # One row per calendar day of arrival: bounded by the calendar, not by the data.
-    all_days = sorted(r[0] for r in raw.select(utc_day(LANDED_AT)).distinct().collect() if r[0] is not None)
-    pending = [d for d in all_days if d not in done]
     if done:
-        last = max(done)
-        pending = [d for d in pending if d > last]
+        raw = raw.where(F.col(LANDED_AT) >= _midnight(max(done)))
+    # One row per calendar day of arrival: bounded by the calendar, not by the data.
+    pending = sorted(r[0] for r in raw.select(utc_day(LANDED_AT)).distinct().collect() if r[0] is not None)
     for start in range(0, len(pending), days_per_job):
         load_days(spark, raw, target, pending[start : start + days_per_job])
 

@@ -27,9 +27,6 @@ BATCH = "_batch"
 
 # Arrival is judged against midnight UTC this many days after the order day.
 LATENESS_DAYS = 31
-# Slack on the arrival watermarks: rows land in arrival order, but files of
-# one stretch of time may be picked up a little out of order.
-ARRIVAL_SLACK = "1 hour"
 # A line matches an order row when it lands within these bounds of it.
 LINE_BEFORE_ORDER = "1 hour"
 LINE_AFTER_ORDER = "7 days"
@@ -147,10 +144,12 @@ def daily_revenue_table(spark: SparkSession, changelog: str) -> DataFrame:
 
 
 def hourly_landing_updates(raw_items: DataFrame) -> DataFrame:
-    """Rows per (landing hour, order id) of the raw line stream, copies included."""
+    """Rows per (landing hour, order id) of the raw line stream, copies included.
+
+    There is no watermark: a file that comes late updates the hours it belongs to.
+    """
     return (
-        raw_items.withWatermark(LANDED_AT, ARRIVAL_SLACK)
-        .groupBy(F.window(LANDED_AT, "1 hour").alias("_w"), "order_id")
+        raw_items.groupBy(F.window(LANDED_AT, "1 hour").alias("_w"), "order_id")
         .agg(F.count(F.lit(1)).alias("_n"))
         .select(F.col("_w.start").alias("window_start"), "order_id", "_n")
     )
@@ -169,18 +168,15 @@ def hourly_landing_table(spark: SparkSession, changelog: str) -> DataFrame:
 def order_line_matches(cleaned_orders: DataFrame, cleaned_items: DataFrame) -> DataFrame:
     """Each (order row, line row) of one order id whose line lands within the bounds of the order row.
 
-    Both sides carry a watermark on arrival; with the time bounds in the
-    join condition Spark drops an order row from the join state once no
-    line within its bounds can still arrive, and a line likewise. The
-    watermark trusts arrival order up to ``ARRIVAL_SLACK``, so the cleaned
-    streams are read a whole cleaning batch at a time.
+    There is no watermark, so files may be picked up in any order without
+    losing a match; the join state keeps all rows of both sides.
     """
     orders = cleaned_orders.select(
         F.col("order_id").alias("_oid"), F.col(LANDED_AT).alias("order_landed_at")
-    ).withWatermark("order_landed_at", ARRIVAL_SLACK)
+    )
     lines = cleaned_items.select(
         "order_id", "item_id", "product_id", F.col(LANDED_AT).alias("item_landed_at")
-    ).withWatermark("item_landed_at", ARRIVAL_SLACK)
+    )
     cond = (
         (F.col("_oid") == F.col("order_id"))
         & (F.col("item_landed_at") >= F.col("order_landed_at") - F.expr(f"INTERVAL {LINE_BEFORE_ORDER}"))

@@ -78,3 +78,17 @@ def test_each_row_lands_under_its_first_arrival_day(spark, scratch, source_root)
     joined = stored.join(first, [stored[k].eqNullSafe(first[k]) for k in keys], "left")
     assert joined.where(F.col("first_day").isNull() | (F.col("load_day") != F.col("first_day"))).count() == 0
     assert stored.count() == first.count()
+
+
+def test_rows_that_arrive_later_on_a_loaded_day_are_added(spark, scratch):
+    # Made-up orders.
+    def arrivals(*rows):
+        texts = [(o, "C1", "2024-05-01", "shipped", 10.0, 0.0, landed) for o, landed in rows]
+        raw = spark.createDataFrame(texts, [*ORDERS.content_columns, LANDED_AT])
+        return raw.withColumn(LANDED_AT, F.to_timestamp(LANDED_AT)).to(ORDERS.schema)
+
+    target = os.path.join(scratch, "target")
+    morning, evening = ("O1", "2024-05-01 09:00:00"), ("O2", "2024-05-01 18:00:00")
+    loads.run_incremental_load(spark, arrivals(morning), target)
+    loads.run_incremental_load(spark, arrivals(morning, evening), target)
+    assert sorted(r.order_id for r in loads.loaded_orders(spark, target).collect()) == ["O1", "O2"]

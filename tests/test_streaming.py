@@ -77,3 +77,12 @@ def test_aggregates_keep_state_across_restarts(spark, scratch, source_root, name
     land_in_files(spark, source_root, landing_root, "shop_orders", 3, N_FILES - 1)
     result = run(spark, landing_root, out, files_per_batch=1)
     assert_same(result, landing_root, (SQL_DIR / f"{name}.sql").read_text())
+
+
+def test_a_file_that_lands_last_counts_in_its_hours(spark, scratch, source_root):
+    landing_root, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    land_in_files(spark, source_root, landing_root, "order_items", 2, N_FILES - 1)
+    streams.run_hourly_landing_counts(spark, landing_root, out)
+    land_in_files(spark, source_root, landing_root, "order_items", 0, 1)
+    result = streams.run_hourly_landing_counts(spark, landing_root, out)
+    assert_same(result, landing_root, (SQL_DIR / "stream_hourly_landing_counts.sql").read_text())
