@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import month_label
 from orderlens.functions.money import ratio
-from orderlens.operators.revenue import allocate_net, units_to_currency
+from orderlens.operators.revenue import allocate_net, allocated_total, units_to_currency
 from orderlens.session import cut_lineage
 
 
+# Products of one basket that meet all its others in one task.
+LINES_PER_TASK = 500
+
+
 def _allocatable(current_orders: DataFrame) -> DataFrame:
     return current_orders.where(F.col("net_amount").isNotNull()).select("order_id", "order_date", "net_amount")
 
@@ -32,7 +36,7 @@ def category_month_units(current_orders: DataFrame, items: DataFrame) -> DataFra
     return (
         alloc.where(F.col("category").isNotNull())
         .groupBy(month_label("order_date").alias("month"), "category")
-        .agg(F.sum("allocated_units").alias("_units"))
+        .agg(allocated_total().alias("_units"))
     )
 
 
@@ -74,7 +78,7 @@ def top_products_by_allocated_revenue(current_orders: DataFrame, items: DataFram
     per_product = (
         alloc.where(F.col("category").isNotNull() & F.col("product_id").isNotNull())
         .groupBy("category", "product_id")
-        .agg(F.sum("allocated_units").alias("_units"))
+        .agg(allocated_total().alias("_units"))
     )
     order = Window.partitionBy("category").orderBy(F.col("_units").desc(), F.col("product_id").asc())
     ranked = per_product.withColumn("product_rank", F.row_number().over(order)).where(F.col("product_rank") <= k)
@@ -103,79 +107,31 @@ def product_return_rate(current_orders: DataFrame, items: DataFrame, returns: Da
     return per_product.withColumn("return_rate", ratio("n_returned_orders", "n_orders"))
 
 
-# Baskets with more products than this do not enumerate their own pairs.
-LARGE_BASKET = 1000
-
-
-def co_purchased_pairs(
-    current_orders: DataFrame, items: DataFrame, min_orders: int = 2, large_basket: int = LARGE_BASKET
-) -> DataFrame:
+def co_purchased_pairs(current_orders: DataFrame, items: DataFrame, min_orders: int = 2) -> DataFrame:
     """Unordered product pairs (a < b) held by at least ``min_orders`` baskets.
 
-    A pair can only reach ``min_orders`` baskets if both of its products
-    do, so products in fewer baskets are removed first. Pairs are then
-    counted in two parts so that no basket's pairs are listed when the
-    basket is large:
-
-    * baskets with at most ``large_basket`` products list their pairs, which
-      are counted with partial aggregation; each such pair then adds the
-      number of large baskets holding both products, found by joining on
-      product membership;
-    * a pair that no small basket holds needs two large baskets that both
-      hold it, so it lies in the product overlap of a pair of large
-      baskets. Only those overlaps are listed, and every pair listed there
-      is part of the result.
+    A pair can only reach ``min_orders`` baskets if both of its products do,
+    so products in fewer baskets are removed first. Each basket then joins its
+    lines with each other; partial sums keep the pairs of popular products
+    from travelling one by one. A basket with very many products is dealt over
+    several tasks by one side of the join.
     """
     lines = basket_lines(current_orders, items)
     popular = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_orders)
     lines = lines.join(popular.select("product_id"), "product_id", "left_semi")
-    sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
+    parts = F.ceil(F.count(F.lit(1)) / LINES_PER_TASK).cast("int").alias("_parts")
+    sizes = lines.groupBy("order_id").agg(parts)
     lines = lines.join(sizes, "order_id")
-    small = lines.where(F.col("_size") <= large_basket).select("order_id", "product_id")
-    large = lines.where(F.col("_size") > large_basket).select(F.col("order_id").alias("_lo"), "product_id")
-
-    a = small.select("order_id", F.col("product_id").alias("product_a"))
-    b = small.select("order_id", F.col("product_id").alias("product_b"))
-    small_pairs = (
-        a.join(b, "order_id")
+    a = lines.select("order_id", F.pmod(F.xxhash64("product_id"), F.col("_parts")).cast("int").alias("_part"), F.col("product_id").alias("product_a"))
+    b = lines.select("order_id", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"), F.col("product_id").alias("product_b"))
+    return (
+        a.join(b, ["order_id", "_part"])
         .where(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("_small"))
+        .agg(F.count(F.lit(1)).alias("n_orders"))
+        .where(F.col("n_orders") >= min_orders)
     )
 
-    large_a = large.select("_lo", F.col("product_id").alias("product_a"))
-    large_b = large.select("_lo", F.col("product_id").alias("product_b"))
-
-    def in_large(pairs: DataFrame) -> DataFrame:
-        """Number of large baskets holding both products of each pair."""
-        return (
-            pairs.select("product_a", "product_b")
-            .join(large_a, "product_a")
-            .join(large_b, ["_lo", "product_b"], "left_semi")
-            .groupBy("product_a", "product_b")
-            .agg(F.count(F.lit(1)).alias("_large"))
-        )
-
-    from_small = small_pairs.join(in_large(small_pairs), ["product_a", "product_b"], "left").select(
-        "product_a", "product_b", (F.col("_small") + F.coalesce(F.col("_large"), F.lit(0))).alias("n_orders")
-    )
-
-    first = large.select(F.col("_lo").alias("_lo1"), "product_id")
-    second = large.select(F.col("_lo").alias("_lo2"), "product_id")
-    shared = first.join(second, "product_id").where(F.col("_lo1") < F.col("_lo2"))
-    overlap_a = shared.select("_lo1", "_lo2", F.col("product_id").alias("product_a"))
-    overlap_b = shared.select("_lo1", "_lo2", F.col("product_id").alias("product_b"))
-    large_only = (
-        overlap_a.join(overlap_b, ["_lo1", "_lo2"])
-        .where(F.col("product_a") < F.col("product_b"))
-        .select("product_a", "product_b")
-        .distinct()
-        .join(small_pairs, ["product_a", "product_b"], "left_anti")
-    )
-    from_large = in_large(large_only).select("product_a", "product_b", F.col("_large").alias("n_orders"))
-
-    return from_small.unionByName(from_large).where(F.col("n_orders") >= min_orders)
-
 
 def min_basket_count(n_baskets: int, min_fraction_per_mille: int) -> int:
     """Exact ceil(fraction x baskets) for a fraction given in thousandths."""

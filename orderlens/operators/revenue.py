@@ -72,14 +72,12 @@ def allocate_net(net_orders: DataFrame, items: DataFrame, by: list[str]) -> Data
     per (order, ``by``) with their weight and line count, so the join with
     the orders carries aggregates instead of raw lines.
 
-    Shares are computed in whole 1e-8 units and truncated towards zero; what
-    truncation leaves over goes to the order's lowest ``by`` value (NULL
-    first), so every order row's net is conserved exactly and sums do not
-    depend on the order in which Spark adds them. Identical order rows are
-    each allocated in full. Returns the order columns, ``by`` and
-    ``allocated_units`` (decimal(38,0) in 1e-8 currency units).
+    Shares are computed in 1e-8 units with six more decimals, so sums do not
+    depend on the order in which Spark adds them, and equal claims get equal
+    amounts; ``allocated_total`` rounds a sum to whole units. Identical order
+    rows are each allocated in full. Returns the order columns, ``by`` and
+    ``allocated_units``.
     """
-    order_cols = [c for c in net_orders.columns if c != "order_id"]
     per_key = items.groupBy("order_id", *by).agg(
         F.sum(line_weight_cents()).alias("_w"), F.count(F.lit(1)).cast(UNITS).alias("_n")
     )
@@ -88,7 +86,6 @@ def allocate_net(net_orders: DataFrame, items: DataFrame, by: list[str]) -> Data
         "*",
         F.sum("_w").over(per_order).alias("_order_w"),
         F.sum("_n").over(per_order).alias("_order_n"),
-        F.count(F.lit(1)).over(per_order).alias("_groups"),
     )
     joined = net_orders.join(per_key, "order_id", "inner")
     by_weight = F.col("_order_w") > 0
@@ -99,22 +96,13 @@ def allocate_net(net_orders: DataFrame, items: DataFrame, by: list[str]) -> Data
             "_tot": F.when(by_weight, F.col("_order_w")).otherwise(F.col("_order_n")),
         }
     )
-    joined = joined.withColumn("_share", F.expr("(_units * _wt) div _tot").cast(UNITS))
-    # One partition per distinct order row; identical rows (k copies) share
-    # it, so the shares summed there are k times one row's shares.
-    row = Window.partitionBy("order_id", *order_cols)
-    joined = joined.withColumns(
-        {
-            "_rows": F.count(F.lit(1)).over(row),
-            "_row_shares": F.sum("_share").over(row),
-            "_lowest": F.rank().over(row.orderBy(*[F.col(b).asc_nulls_first() for b in by])) == 1,
-        }
-    )
-    leftover = F.col("_units") - F.expr("_row_shares div (_rows div _groups)").cast(UNITS)
-    allocated = F.col("_share") + F.when(F.col("_lowest"), leftover).otherwise(F.lit(0).cast(UNITS))
-    return joined.withColumn("allocated_units", allocated.cast(UNITS)).drop(
-        "_w", "_n", "_order_w", "_order_n", "_groups", "_units", "_wt", "_tot", "_share", "_rows", "_row_shares", "_lowest"
-    )
+    allocated = F.col("_units") * F.col("_wt") / F.col("_tot")
+    return joined.withColumn("allocated_units", allocated).drop("_w", "_n", "_order_w", "_order_n", "_units", "_wt", "_tot")
+
+
+def allocated_total() -> Column:
+    """Sum of ``allocated_units`` in whole units, so that categories with equal revenue tie."""
+    return F.round(F.sum("allocated_units"), 0).cast(UNITS)
 
 
 def units_to_currency(c: str | Column) -> Column:
@@ -130,7 +118,7 @@ def allocated_revenue_share(net_orders: DataFrame, items: DataFrame) -> DataFram
     """
     dated = net_orders.where(F.col("order_date").isNotNull() & F.col("net_amount").isNotNull())
     alloc = allocate_net(dated, items, ["category"]).withColumn("month", month_label("order_date"))
-    per_cat = alloc.groupBy("month", "category").agg(F.sum("allocated_units").alias("_cat"))
+    per_cat = alloc.groupBy("month", "category").agg(allocated_total().alias("_cat"))
     per_cat = per_cat.withColumn("_month", F.sum("_cat").over(Window.partitionBy("month")))
     return per_cat.select(
         "month",

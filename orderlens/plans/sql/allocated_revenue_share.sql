@@ -22,14 +22,13 @@ cat_w AS (
   SELECT order_id, category, SUM(cents) AS w, CAST(COUNT(*) AS HUGEINT) AS n FROM line_w GROUP BY order_id, category),
 shares AS (
   SELECT o.row_id, o.order_date, o.units, c.category,
-         CASE WHEN t.w_all > 0 THEN (o.units * c.w) // t.w_all ELSE (o.units * c.n) // t.n_all END AS share
+         CASE WHEN t.w_all > 0 THEN (o.units * c.w * 1000000) // t.w_all ELSE (o.units * c.n * 1000000) // t.n_all END AS share
   FROM o_net o JOIN cat_w c ON o.order_id = c.order_id JOIN order_w t ON o.order_id = t.order_id),
 fixed AS (
   SELECT order_date, category,
-         share + CASE WHEN row_number() OVER (PARTITION BY row_id ORDER BY category ASC NULLS FIRST) = 1
-                      THEN units - SUM(share) OVER (PARTITION BY row_id) ELSE 0 END AS a
+         share AS a
   FROM shares),
-cat AS (SELECT strftime(order_date, '%Y-%m') AS month, category, SUM(a) AS u FROM fixed GROUP BY 1, 2),
+cat AS (SELECT strftime(order_date, '%Y-%m') AS month, category, (SUM(a) + CASE WHEN SUM(a) < 0 THEN -500000 ELSE 500000 END) // 1000000 AS u FROM fixed GROUP BY 1, 2),
 mon AS (SELECT month, category, u, SUM(u) OVER (PARTITION BY month) AS mu FROM cat)
 SELECT month, category,
   CAST(u AS DOUBLE) / 100000000.0 AS category_revenue_per_month,

@@ -20,14 +20,13 @@ order_w AS (SELECT order_id, SUM(cents) AS w_all, CAST(COUNT(*) AS HUGEINT) AS n
 key_w AS (SELECT order_id, category, SUM(cents) AS w, CAST(COUNT(*) AS HUGEINT) AS n FROM line_w GROUP BY order_id, category),
 shares AS (
   SELECT o.order_id, o.order_date, o.units, k.category,
-         CASE WHEN t.w_all > 0 THEN (o.units * k.w) // t.w_all ELSE (o.units * k.n) // t.n_all END AS share
+         CASE WHEN t.w_all > 0 THEN (o.units * k.w * 1000000) // t.w_all ELSE (o.units * k.n * 1000000) // t.n_all END AS share
   FROM o_net o JOIN key_w k ON o.order_id = k.order_id JOIN order_w t ON o.order_id = t.order_id),
 fixed AS (
   SELECT order_date, category,
-         share + CASE WHEN row_number() OVER (PARTITION BY order_id ORDER BY category ASC NULLS FIRST) = 1
-                      THEN units - SUM(share) OVER (PARTITION BY order_id) ELSE 0 END AS a
+         share AS a
   FROM shares),
-cu AS (SELECT strftime(order_date, '%Y-%m') AS month, category, SUM(a) AS u FROM fixed WHERE category IS NOT NULL GROUP BY 1, 2),
+cu AS (SELECT strftime(order_date, '%Y-%m') AS month, category, (SUM(a) + CASE WHEN SUM(a) < 0 THEN -500000 ELSE 500000 END) // 1000000 AS u FROM fixed WHERE category IS NOT NULL GROUP BY 1, 2),
 m AS (SELECT *, CAST(substr(month, 1, 4) AS INTEGER) * 12 + CAST(substr(month, 6, 2) AS INTEGER) AS mi FROM cu)
 SELECT a.month, a.category, CAST(a.u AS DOUBLE) / 100000000.0 AS revenue, CAST(b.u AS DOUBLE) / 100000000.0 AS prev_year_revenue,
        CASE WHEN b.u IS NULL OR b.u = 0 THEN NULL ELSE CAST(a.u - b.u AS DOUBLE) / CAST(b.u AS DOUBLE) END AS yoy_growth

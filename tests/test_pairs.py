@@ -1,4 +1,4 @@
-"""Pair counts are the same whichever baskets count as large."""
+"""Pair counts are the same however baskets are dealt over tasks."""
 
 from __future__ import annotations
 
@@ -17,9 +17,10 @@ SQL = (Path(reports.__file__).parent / "sql" / "co_purchased_product_pairs.sql")
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-@pytest.mark.parametrize("large_basket", [1, 3, 10])
-def test_pairs_with_large_baskets_match_sql(spark, dataset, large_basket):
+@pytest.mark.parametrize("lines_per_task", [1, 3, 500])
+def test_pairs_match_sql(spark, monkeypatch, dataset, lines_per_task):
+    monkeypatch.setattr(products, "LINES_PER_TASK", lines_per_task)
     root = os.path.join(data_root(), dataset)
     shop = Shop(spark, root)
-    pairs = products.co_purchased_pairs(shop.current_orders, shop.items, large_basket=large_basket)
+    pairs = products.co_purchased_pairs(shop.current_orders, shop.items)
     assert_same(pairs, root, SQL)
