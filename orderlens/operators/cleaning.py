@@ -25,6 +25,15 @@ def distinct_content(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return raw.select(*spec.content_columns).distinct()
 
 
+def distinct_by_key(raw: DataFrame, spec: TableSpec, key: str) -> DataFrame:
+    """Distinct rows that hold all required keys, dealt by ``key``.
+
+    Copies share their key, so removing them needs no other shuffle, and a
+    join or aggregation on the key that follows needs none either.
+    """
+    return drop_null_keys(raw.select(*spec.content_columns), spec.required).repartition(key).distinct()
+
+
 def has_keys(keys: tuple[str, ...] | list[str]):
     """Predicate: every key column is non-NULL."""
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
@@ -41,24 +50,24 @@ def _parse_dates(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 def clean_customers(raw: DataFrame) -> DataFrame:
     """Distinct customer rows with an id; tier lower-cased, signup date parsed."""
-    df = drop_null_keys(distinct_content(raw, CUSTOMERS), CUSTOMERS.required)
+    df = distinct_by_key(raw, CUSTOMERS, "customer_id")
     return _parse_dates(df, CUSTOMERS).withColumn("customer_tier", lower_tier("customer_tier"))
 
 
 def clean_orders(raw: DataFrame) -> DataFrame:
     """Distinct order rows with order and customer id; order date parsed."""
-    df = drop_null_keys(distinct_content(raw, ORDERS), ORDERS.required)
+    df = distinct_by_key(raw, ORDERS, "order_id")
     return _parse_dates(df, ORDERS)
 
 
 def clean_order_items(raw: DataFrame) -> DataFrame:
     """Distinct order lines with an order id; values unchanged."""
-    return drop_null_keys(distinct_content(raw, ORDER_ITEMS), ORDER_ITEMS.required)
+    return distinct_by_key(raw, ORDER_ITEMS, "order_id")
 
 
 def clean_returns(raw: DataFrame) -> DataFrame:
     """Distinct returns with an order id; return date parsed."""
-    df = drop_null_keys(distinct_content(raw, RETURNS), RETURNS.required)
+    df = distinct_by_key(raw, RETURNS, "order_id")
     return _parse_dates(df, RETURNS)
 
 

@@ -2,8 +2,8 @@
 
 Each category's monthly revenue series runs from its first month with sales
 to the last month of the whole history; a month without sales counts as 0.
-Over the most recent ``window`` months of that series a straight line is
-fitted by least squares, and the next ``horizon`` months are read off the
+Over that series, or its most recent ``window`` months if a window is given,
+a straight line is fitted by least squares, and the next ``horizon`` months are read off the
 line with a 95% prediction interval from the residual spread.
 
 The fit needs only five sums per category (count, sum of t, of y, of t*t and
@@ -38,7 +38,7 @@ def month_label_of(index: str | Column) -> Column:
 def filled_series(monthly: DataFrame, last_month: int) -> DataFrame:
     """(category, m, revenue) with every month from the category's first to ``last_month``."""
     series = monthly.select("category", month_index("month").alias("m"), F.col("revenue").cast("double").alias("revenue"))
-    series = series.groupBy("category", "m").agg(F.sum("revenue").alias("revenue"))
+    series = series.where(F.col("m") <= last_month).groupBy("category", "m").agg(F.sum("revenue").alias("revenue"))
     grid = series.groupBy("category").agg(F.min("m").alias("_first")).select(
         "category", F.explode(F.sequence(F.col("_first"), F.lit(last_month))).alias("m")
     )
@@ -47,7 +47,7 @@ def filled_series(monthly: DataFrame, last_month: int) -> DataFrame:
     )
 
 
-def trend_forecast(monthly: DataFrame, last_month: int, horizon: int = 3, window: int = 24) -> DataFrame:
+def trend_forecast(monthly: DataFrame, last_month: int, horizon: int = 3, window: int | None = None) -> DataFrame:
     """Linear-trend forecast per category for the ``horizon`` months after ``last_month``.
 
     ``monthly`` has columns month (``yyyy-MM``), category and revenue. Time is
@@ -55,7 +55,9 @@ def trend_forecast(monthly: DataFrame, last_month: int, horizon: int = 3, window
     category with one month in the window gets a flat line at that value; the
     interval needs at least three months and is NULL below that.
     """
-    recent = filled_series(monthly, last_month).where(F.col("m") > last_month - window)
+    recent = filled_series(monthly, last_month)
+    if window is not None:
+        recent = recent.where(F.col("m") > last_month - window)
     t = (F.col("m") - F.lit(last_month)).cast("double")
     y = F.col("revenue")
     sums = recent.groupBy("category").agg(

@@ -7,7 +7,7 @@ aggregations and equi-joins only:
 * lines: number of lines, total quantity, distinct categories, highest unit
   price and the order's main category (most units, ties to the greater name);
 * customer: tier, days from signup to the order, and how many current orders
-  the customer has in total.
+  the customer placed on earlier days.
 
 The order status is left out on purpose: a status such as ``returned`` is
 the outcome itself, not something known when the order is placed.
@@ -27,7 +27,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NUMERIC_FEATURES = [
@@ -57,19 +57,26 @@ def order_features(current_orders: DataFrame, items: DataFrame, customers: DataF
     orders = current_orders.where(F.col("order_date").isNotNull()).select(
         "order_id", "customer_id", "order_date", "net_amount", "discount_pct"
     )
-    lines = items.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.sum("quantity").alias("total_quantity"),
-        F.countDistinct("category").alias("n_categories"),
-        F.max("unit_price").alias("max_unit_price"),
-        F.max(F.struct(F.coalesce(F.col("quantity"), F.lit(0)), F.col("category"))).getField("category").alias("main_category"),
+    per_category = items.groupBy("order_id", "category").agg(
+        F.count(F.lit(1)).alias("_lines"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("_units"), F.max("unit_price").alias("_price")
     )
-    per_customer = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("customer_orders"))
+    lines = per_category.groupBy("order_id").agg(
+        F.sum("_lines").alias("n_lines"),
+        F.sum("_units").alias("total_quantity"),
+        F.count("category").alias("n_categories"),
+        F.max("_price").alias("max_unit_price"),
+        F.max(F.struct("_units", "category")).getField("category").alias("main_category"),
+    )
+    # A customer has at most one row per calendar day here, so neither the
+    # window nor the join with the orders meets a large group.
+    days = orders.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("customer_id", "order_date", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("customer_orders"))
+    days = days.join(customers.select("customer_id", "customer_tier", "signup_date"), "customer_id", "left")
     returned = returns.select("order_id").distinct().withColumn("_returned", F.lit(1))
     joined = (
         orders.join(lines, "order_id", "left")
-        .join(customers.select("customer_id", "customer_tier", "signup_date"), "customer_id", "left")
-        .join(per_customer, "customer_id", "left")
+        .join(days, ["customer_id", "order_date"], "left")
         .join(returned, "order_id", "left")
     )
     share = held_out_share("order_id")

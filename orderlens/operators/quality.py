@@ -33,34 +33,32 @@ def null_profile(raw: DataFrame, spec: TableSpec) -> DataFrame:
         aggs.append(F.count_if(F.col(f.name).isNull()).alias(f"n_null__{f.name}"))
         if isinstance(f.dataType, T.StringType):
             aggs.append(F.count_if(F.col(f.name) == "").alias(f"n_empty__{f.name}"))
-    one = raw.agg(*aggs)
     per_column = [
-        one.select(
-            F.lit(spec.name).alias("table_name"),
+        F.struct(
             F.lit(f.name).alias("column_name"),
             F.col("n_rows"),
             F.col(f"n_null__{f.name}").alias("n_null"),
-            (F.col(f"n_empty__{f.name}") if isinstance(f.dataType, T.StringType) else F.lit(None).cast("long")).alias(
-                "n_empty"
-            ),
+            (F.col(f"n_empty__{f.name}") if isinstance(f.dataType, T.StringType) else F.lit(None).cast("long")).alias("n_empty"),
         )
         for f in spec.schema.fields
     ]
-    return union_all(per_column)
+    rows = raw.agg(*aggs).select(F.explode(F.array(*per_column)).alias("row"))
+    return rows.select(F.lit(spec.name).alias("table_name"), "row.*")
 
 
 def duplicate_row_report(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows, distinct rows, distinct content (arrival ignored) and distinct non-NULL ids of a table."""
     first = spec.schema.fields[0].name
-    name = F.lit(spec.name).alias("table_name")
-    n_rows = raw.agg(F.count(F.lit(1)).alias("n_rows")).select(name, "n_rows")
-    n_distinct_rows = raw.distinct().agg(F.count(F.lit(1)).alias("n_distinct_rows")).select(name, "n_distinct_rows")
-    n_content = (
-        raw.select(*spec.content_columns).distinct().agg(F.count(F.lit(1)).alias("n_distinct_content"))
-        .select(name, "n_distinct_content")
-    )
-    n_ids = raw.agg(F.count_distinct(first).alias("n_distinct_ids")).select(name, "n_distinct_ids")
-    return n_rows.join(n_distinct_rows, "table_name").join(n_content, "table_name").join(n_ids, "table_name")
+    # NULL arrivals count as one more distinct value of their content.
+    arrivals = F.count_distinct("landed_at") + F.max(F.col("landed_at").isNull().cast("int"))
+    content = raw.groupBy(*spec.content_columns).agg(F.count(F.lit(1)).alias("n"), arrivals.alias("rows"))
+    per_id = content.groupBy(first).agg(F.sum("n").alias("n"), F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("contents"))
+    return per_id.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("n_distinct_rows"),
+        F.coalesce(F.sum("contents"), F.lit(0)).alias("n_distinct_content"),
+        F.count(first).alias("n_distinct_ids"),
+    ).select(F.lit(spec.name).alias("table_name"), "*")
 
 
 def key_conflicts(raw: DataFrame, spec: TableSpec) -> DataFrame:

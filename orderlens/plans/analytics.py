@@ -8,11 +8,13 @@ reports materialise intermediate results in the checkpoint folder).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.operators import current, forecast, linking, monthly, products, propensity, segments, sequences, sketches
 from orderlens.operators.revenue import units_to_currency
-from orderlens.session import cut_lineage
 from orderlens.plans.shop import Shop, emit
+from orderlens.schemas import LANDED_AT
+from orderlens.session import cut_lineage, work_dir
 
 
 # Current state
@@ -120,10 +122,17 @@ def top_products_by_allocated_revenue(spark: SparkSession, root: str) -> DataFra
     return products.top_products_by_allocated_revenue(shop.current_orders, shop.items)
 
 
-def monthly_revenue_forecast(spark: SparkSession, root: str, horizon: int = 3, window: int = 24) -> DataFrame:
-    """Next months' allocated net revenue per category from a linear trend over recent months."""
+def monthly_revenue_forecast(spark: SparkSession, root: str, horizon: int = 3, window: int | None = None) -> DataFrame:
+    """Next months' allocated net revenue per category from a linear trend over the history.
+
+    The history ends with the month in which the last row landed, so an order
+    dated in the future does not move the forecast.
+    """
     shop = Shop(spark, root)
     units = products.category_month_units(shop.current_orders, shop.items)
+    arrived = shop.raw_orders.agg(F.date_format(F.max(LANDED_AT), "yyyy-MM")).first()[0]
+    # A category is one series however it is spelled.
+    units = units.where(F.col("month") <= arrived).withColumn("category", F.initcap(F.trim("category")))
     # One row per (month, category): small, and read twice below.
     history = cut_lineage(units.select("month", "category", units_to_currency("_units").alias("revenue")))
     last = forecast.last_history_month(history)
@@ -140,7 +149,10 @@ def return_propensity_model(spark: SparkSession, root: str) -> DataFrame:
         propensity.order_features(shop.current_orders, shop.items, shop.current_customers, shop.returns)
     )
     model = propensity.fit_return_model(features)
-    return propensity.score_orders(model, features)
+    # Scores are written, so that readers need neither the model nor its plan.
+    folder = work_dir(spark, "return-propensity")
+    propensity.score_orders(model, features).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def product_return_rate(spark: SparkSession, root: str) -> DataFrame:

@@ -38,6 +38,8 @@ CUSTOMER_REFUNDS = "customer_refunds"
 REFUNDS_WITH_NET = "refunds_with_net"
 REVENUE_BY_CATEGORY_MONTH = "revenue_by_category_month"
 REJECTED_ORDERS = "rejected_orders"
+ORPHAN_ITEMS = "orphan_items"
+CLEANED = ("customers", "orders", "items", "returns")
 PUBLISHED = (CUSTOMER_REFUNDS, REFUNDS_WITH_NET, REVENUE_BY_CATEGORY_MONTH)
 PARTITION_COLUMNS = ("year", "month")
 
@@ -100,19 +102,27 @@ class JobReport:
         return spark.createDataFrame(rows, COUNTS_SCHEMA)
 
 
-def run_job(spark: SparkSession, input_root: str, output_root: str) -> JobReport:
+def run_job(spark: SparkSession, input_root: str, output_root: str, fmt: str = "parquet") -> JobReport:
     """Read, clean, quarantine, check, and publish the three datasets.
 
-    The enriched returns feed two datasets, so they are kept (memory, then
+    The cleaned tables are written beside the published ones and read back,
+    so each raw table is cleaned once. ``fmt`` is the format of the raw tables,
+    ``parquet`` or ``csv``. The enriched returns feed two datasets, so they are kept (memory, then
     disk) for the duration of the job; a lost block is recomputed from its
     lineage, which is deterministic.
     """
-    shop = Shop(spark, input_root)
+    shop = Shop(spark, input_root, fmt)
+    for name in CLEANED:
+        table = getattr(shop, name)
+        path = dataset_path(output_root, f"cleaned_{name}")
+        write_dataset(table, path)
+        # later steps derive from the stored table
+        setattr(shop, name, read_dataset(spark, path, table.schema))
     report = JobReport()
     report.rejected_orders = write_dataset(
         cleaning.rejected_orders(shop.raw_orders), dataset_path(output_root, REJECTED_ORDERS)
     )
-    report.orphan_items = enrich.orphan_items(shop.items, shop.orders).count()
+    report.orphan_items = write_dataset(enrich.orphan_items(shop.items, shop.orders), dataset_path(output_root, ORPHAN_ITEMS))
     shared = shop.refund_rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for name in PUBLISHED:

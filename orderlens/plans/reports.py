@@ -12,6 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.operators import cleaning, customers, enrich, quality, returns, revenue
 from orderlens.plans.shop import Shop, emit
 from orderlens.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, RETURNS
+from orderlens.session import work_dir
+from orderlens.sources.sinks import read_dataset, write_dataset
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to a fresh folder under the session's shared folder and read it back."""
+    path = work_dir(df.sparkSession, name)
+    write_dataset(df, path)
+    return read_dataset(df.sparkSession, path, df.schema)
 
 
 # Cleaning
@@ -19,27 +28,27 @@ from orderlens.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, RETURNS
 
 def clean_customers(spark: SparkSession, root: str) -> DataFrame:
     """Distinct customer rows with an id, tier lower-cased, signup date parsed."""
-    return Shop(spark, root).customers
+    return stored(Shop(spark, root).customers, "clean-customers")
 
 
 def clean_orders(spark: SparkSession, root: str) -> DataFrame:
     """Distinct order rows with order and customer id, order date parsed."""
-    return Shop(spark, root).orders
+    return stored(Shop(spark, root).orders, "clean-orders")
 
 
 def clean_order_items(spark: SparkSession, root: str) -> DataFrame:
     """Distinct order lines with an order id."""
-    return Shop(spark, root).items
+    return stored(Shop(spark, root).items, "clean-order-items")
 
 
 def clean_returns(spark: SparkSession, root: str) -> DataFrame:
     """Distinct returns with an order id, return date parsed."""
-    return Shop(spark, root).returns
+    return stored(Shop(spark, root).returns, "clean-returns")
 
 
 def rejected_orders(spark: SparkSession, root: str) -> DataFrame:
     """Distinct order rows lacking an order or customer id, values as landed."""
-    return cleaning.rejected_orders(Shop(spark, root).raw_orders)
+    return stored(cleaning.rejected_orders(Shop(spark, root).raw_orders), "rejected-orders")
 
 
 # Orders
@@ -96,12 +105,12 @@ def orders_customers_items(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_items(spark: SparkSession, root: str) -> DataFrame:
     shop = Shop(spark, root)
-    return enrich.orphan_items(shop.items, shop.orders)
+    return stored(enrich.orphan_items(shop.items, shop.orders), "orphan-items")
 
 
 def orphan_returns(spark: SparkSession, root: str) -> DataFrame:
     shop = Shop(spark, root)
-    return enrich.orphan_returns(shop.returns, shop.orders)
+    return stored(enrich.orphan_returns(shop.returns, shop.orders), "orphan-returns")
 
 
 def customers_with_orders(spark: SparkSession, root: str) -> DataFrame:

@@ -28,27 +28,28 @@ def emit(df: DataFrame) -> DataFrame:
 
 
 class Shop:
-    """Raw and derived tables of the shop under one data root."""
+    """Raw and derived tables of the shop under one data root, in Parquet or as CSV exports."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
         self.root = root
+        self.fmt = fmt
 
     @cached_property
     def raw_customers(self) -> DataFrame:
-        return load(self.spark, self.root, "customers")
+        return load(self.spark, self.root, "customers", self.fmt)
 
     @cached_property
     def raw_orders(self) -> DataFrame:
-        return load(self.spark, self.root, "shop_orders")
+        return load(self.spark, self.root, "shop_orders", self.fmt)
 
     @cached_property
     def raw_items(self) -> DataFrame:
-        return load(self.spark, self.root, "order_items")
+        return load(self.spark, self.root, "order_items", self.fmt)
 
     @cached_property
     def raw_returns(self) -> DataFrame:
-        return load(self.spark, self.root, "order_returns")
+        return load(self.spark, self.root, "order_returns", self.fmt)
 
     @cached_property
     def customers(self) -> DataFrame:

@@ -8,16 +8,15 @@ folder with ``_SUCCESS``; readers ignore names starting with ``_``. A run
 that stops part-way is repaired by running the publish again: the
 overwrite clears whatever the stopped run left behind.
 
-Rows written are counted with an ``Observation`` on the write itself, so
-counting costs no second pass over the data.
+Rows written are counted from the folder, which Parquet answers from its file
+footers; a task that ran twice is not counted twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # Largest number of rows in one output file; bounds file size at any volume.
@@ -32,19 +31,17 @@ def write_dataset(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     splitting a large partition value over several files and merging small
     ones, instead of one task (and one file) per task and value.
     """
-    observation = Observation()
-    counted = df.observe(observation, F.count(F.lit(1)).alias("n_rows"))
     if partition_by:
-        counted = counted.hint("rebalance", *partition_by)
+        df = df.hint("rebalance", *partition_by)
     writer = (
-        counted.write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(observation.get.get("n_rows", 0))
+    return df.sparkSession.read.schema(df.schema).parquet(path).count()
 
 
 def read_dataset(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -54,11 +51,3 @@ def read_dataset(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     stays text, a year is an int); the NULL partition reads back as NULL.
     """
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a folder holds a finished write (Spark's ``_SUCCESS`` marker is present)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))

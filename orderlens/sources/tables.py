@@ -1,8 +1,9 @@
 """Reading raw tables under their declared schemas.
 
 The shop's tables land as Parquet (one dataset per table) or as headed CSV
-exports. Both are read under the declared schema, never inferred, so a
-column that drifts in type becomes NULL instead of breaking the job.
+exports. Both are read under the declared schema, never inferred. A CSV value
+that does not fit its type becomes NULL; a Parquet column of another type fails
+the read unless Spark can widen it.
 """
 
 from __future__ import annotations
@@ -35,10 +36,10 @@ def read_csv_table(spark: SparkSession, path: str, spec: TableSpec, with_landed_
     return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
 
 
-def load(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read one of the four raw tables from a data root."""
-    spec = TABLES[table]
-    return read_table(spark, table_path(root, table), spec)
+def load(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """Read one of the four raw tables from a data root, as ``parquet`` or ``csv``."""
+    read = {"parquet": read_table, "csv": read_csv_table}[fmt]
+    return read(spark, table_path(root, table, fmt), TABLES[table])
 
 
 def stream_path(path: str) -> str:
