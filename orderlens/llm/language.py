@@ -87,7 +87,7 @@ class ByteNetwork:
         rows, owner, length = windows(texts)
         weighted = self.probabilities(rows) * length[:, None]
         total = np.column_stack([np.bincount(owner, weighted[:, k], minlength=n) for k in range(len(self.languages))])
-        total /= np.maximum(np.bincount(owner, length, minlength=n), 1)[:, None]
+        total = total / np.maximum(np.bincount(owner, length, minlength=n), 1)[:, None]
         best = total.argmax(axis=1)
         letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
         names = np.where(letters, np.array(self.languages, object)[best], UNKNOWN)
