@@ -1,6 +1,6 @@
 """The batch job: clean the raw tables, compute the reports, publish three datasets.
 
-Published datasets, each a Parquet folder under one output root:
+Published datasets, each under one output root:
 
 ``customer_refunds``
     Every return of a known order and customer with its order, customer and
@@ -14,9 +14,9 @@ Published datasets, each a Parquet folder under one output root:
     ``month``.
 
 Rejected order rows (no order id or customer id) are quarantined in
-``rejected_orders`` beside them. Every write replaces its folder, so running
-the job again, also after it stopped part-way, leaves each folder with
-exactly the rows of one complete run.
+``rejected_orders`` beside them. Every write replaces its dataset as a whole,
+so running the job again, also after it stopped part-way, leaves each dataset
+with exactly the rows of one complete run.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from orderlens.operators import cleaning, enrich, revenue
 from orderlens.plans.shop import Shop, emit
 from orderlens.session import work_dir
-from orderlens.sources.sinks import read_dataset, write_dataset
+from orderlens.sources.sinks import current_version, read_dataset, write_dataset
 
 CUSTOMER_REFUNDS = "customer_refunds"
 REFUNDS_WITH_NET = "refunds_with_net"
@@ -79,13 +79,13 @@ def dataset_path(output_root: str, name: str) -> str:
 
 
 def publish(shop: Shop, output_root: str, name: str) -> int:
-    """Write one dataset, replacing its folder; return the rows written."""
+    """Write one dataset, replacing its contents; return the rows written."""
     parts = PARTITION_COLUMNS if name != CUSTOMER_REFUNDS else ()
     return write_dataset(dataset_rows(shop, name), dataset_path(output_root, name), parts)
 
 
 def read_published(spark: SparkSession, shop: Shop, output_root: str, name: str) -> DataFrame:
-    """A published folder read back under the dataset's schema."""
+    """A published dataset read back under its schema."""
     return read_dataset(spark, dataset_path(output_root, name), dataset_rows(shop, name).schema)
 
 
@@ -133,9 +133,9 @@ def run_job(spark: SparkSession, input_root: str, output_root: str, fmt: str = "
 
 
 def published_counts(spark: SparkSession, output_root: str) -> DataFrame:
-    """Rows per published dataset, counted from the folders as they are now."""
+    """Rows per published dataset, counted from what a reader sees now."""
     frames = [
-        spark.read.parquet(dataset_path(output_root, name)).agg(F.count(F.lit(1)).alias("n_rows"))
+        spark.read.parquet(current_version(spark, dataset_path(output_root, name))).agg(F.count(F.lit(1)).alias("n_rows"))
         .select(F.lit(name).alias("dataset"), "n_rows")
         for name in PUBLISHED
     ]
@@ -158,15 +158,15 @@ def _publish_one(spark: SparkSession, root: str, name: str, output_root: str | N
 
 
 def publish_customer_refunds(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
-    """Publish ``customer_refunds`` and return the folder read back."""
+    """Publish ``customer_refunds`` and return it read back."""
     return _publish_one(spark, root, CUSTOMER_REFUNDS, output_root)
 
 
 def publish_refunds_partitioned(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
-    """Publish ``refunds_with_net`` by year and month and return the folder read back."""
+    """Publish ``refunds_with_net`` by year and month and return it read back."""
     return _publish_one(spark, root, REFUNDS_WITH_NET, output_root)
 
 
 def publish_revenue_partitioned(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
-    """Publish ``revenue_by_category_month`` by year and month and return the folder read back."""
+    """Publish ``revenue_by_category_month`` by year and month and return it read back."""
     return _publish_one(spark, root, REVENUE_BY_CATEGORY_MONTH, output_root)

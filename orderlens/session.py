@@ -8,15 +8,17 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings the jobs are tuned for: adaptive execution re-plans joins and
-# shuffles at run time, splits skewed join partitions, and Spark's file
-# commit protocol (v1) keeps task output hidden until the job commits.
+# Settings for sessions that run these jobs: adaptive execution re-plans joins
+# and shuffles at run time and splits skewed join partitions; Spark's file commit
+# protocol (v1) keeps task output hidden until the job commits; the state of
+# streams lies on disk.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "1",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -62,9 +64,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         kept.unpersist()
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, so any scheme works, and the path as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through Hadoop's file system so any scheme works."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether a path exists."""
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if the folder does not exist."""
+    fs, hpath = _file_system(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []

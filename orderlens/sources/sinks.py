@@ -1,12 +1,14 @@
-"""Publishing datasets as Parquet folders that replace their previous contents.
+"""Publishing datasets as Parquet, each publish as a new version of the dataset.
 
-A publish is one Spark write in ``overwrite`` mode with static partition
-overwrite, so the folder ends with exactly the rows written, and partitions
-that the new rows lack do not linger from earlier runs. Task output stays
-under ``_temporary`` until the job commits, and Spark marks a finished
-folder with ``_SUCCESS``; readers ignore names starting with ``_``. A run
-that stops part-way is repaired by running the publish again: the
-overwrite clears whatever the stopped run left behind.
+A dataset is a folder with one subfolder per version, numbered upwards. Spark
+adds ``_SUCCESS`` to a folder as the last step of a write, so a version either
+has that mark and is whole, or is ignored. Readers take the newest whole version:
+they see the old rows or the new ones, never a mix, also while a publish runs or
+after one stopped part-way. Running the publish again writes the next version.
+
+Older versions stay, since someone may still be reading them. Delete them when
+no reader started before the last publish is left. Only one job at a time may
+publish a dataset.
 
 Rows written are counted from the folder, which Parquet answers from its file
 footers; a task that ran twice is not counted twice.
@@ -19,35 +21,58 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from orderlens.session import exists, folder_names
+
 # Largest number of rows in one output file; bounds file size at any volume.
 MAX_RECORDS_PER_FILE = 5_000_000
+VERSION = "version-"
+
+
+def _version_numbers(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of all versions of a dataset, whole or not, newest first."""
+    names = folder_names(spark, path)
+    return sorted((int(n.removeprefix(VERSION)) for n in names if n.startswith(VERSION)), reverse=True)
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest whole version, or None before the first publish has finished."""
+    for number in _version_numbers(spark, path):
+        if exists(spark, f"{path}/{VERSION}{number}/_SUCCESS"):
+            return f"{path}/{VERSION}{number}"
+    return None
+
+
+def next_version(spark: SparkSession, path: str) -> str:
+    """Folder for the next publish; its number is above those of stopped ones too."""
+    return f"{path}/{VERSION}{max(_version_numbers(spark, path), default=0) + 1}"
 
 
 def write_dataset(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Write ``df`` to ``path`` as Parquet, replacing the folder; return rows written.
+    """Write ``df`` as the new contents of the dataset at ``path``; return rows written.
 
-    For a partitioned write the rows are rebalanced on the partition columns
-    first: adaptive execution then cuts the data into evenly sized tasks,
-    splitting a large partition value over several files and merging small
-    ones, instead of one task (and one file) per task and value.
+    ``df`` may read the dataset's current version. For a partitioned write the
+    rows are rebalanced on the partition columns first: adaptive execution then
+    cuts the data into evenly sized tasks, splitting a large partition value over
+    several files and merging small ones, instead of one task (and one file) per
+    task and value.
     """
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    writer = (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-    )
+    writer = df.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).count()
+    version = next_version(df.sparkSession, path)
+    writer.parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version).count()
 
 
 def read_dataset(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a published folder under a declared schema.
+    """Read the current version of a dataset under a declared schema; empty before the first publish.
 
     Declaring partition columns keeps their types stable (a ``yyyy-MM`` month
     stays text, a year is an int); the NULL partition reads back as NULL.
     """
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    version = current_version(spark, path)
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(version).select(*schema.fieldNames())
