@@ -37,7 +37,12 @@ def latest_order_versions(raw_orders: DataFrame) -> DataFrame:
 
 def latest_orders(raw_orders: DataFrame) -> DataFrame:
     """One row per order id from its latest landed version; order date parsed."""
-    return latest_order_versions(raw_orders).withColumn("order_date", parse_day("order_date"))
+    return typed_orders(latest_order_versions(raw_orders))
+
+
+def typed_orders(versions: DataFrame) -> DataFrame:
+    """Raw order versions with the order date parsed."""
+    return versions.withColumn("order_date", parse_day("order_date"))
 
 
 def merge_order_versions(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -55,7 +60,12 @@ def latest_customer_versions(raw_customers: DataFrame) -> DataFrame:
 
 def latest_customers(raw_customers: DataFrame) -> DataFrame:
     """One row per customer id from its latest version; tier lower-cased, signup date parsed."""
-    return latest_customer_versions(raw_customers).withColumns(
+    return typed_customers(latest_customer_versions(raw_customers))
+
+
+def typed_customers(versions: DataFrame) -> DataFrame:
+    """Raw customer versions with the tier lower-cased and the signup date parsed."""
+    return versions.withColumns(
         {"signup_date": parse_day("signup_date"), "customer_tier": lower_tier("customer_tier")}
     )
 
@@ -93,11 +103,13 @@ def tier_history(raw_customers: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
-def merge_tier_history(history: DataFrame, raw_customers_so_far: DataFrame, batch: DataFrame) -> DataFrame:
-    """History after a batch: customers untouched by the batch keep their rows, touched ones are rebuilt."""
+def merge_tier_history(history: DataFrame, landed: DataFrame, batch: DataFrame) -> DataFrame:
+    """History after a batch: customers untouched by it keep their rows, touched ones are rebuilt.
+
+    They are rebuilt from all their landed rows, so a row that lands late takes its
+    place between older ones. ``landed`` may hold the batch already.
+    """
     touched = batch.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     kept = history.join(touched, "customer_id", "left_anti")
-    rebuilt = tier_history(
-        raw_customers_so_far.unionByName(batch).join(touched, "customer_id", "left_semi")
-    )
+    rebuilt = tier_history(landed.unionByName(batch).join(touched, "customer_id", "left_semi"))
     return kept.unionByName(rebuilt)

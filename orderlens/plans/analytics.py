@@ -10,31 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import current, forecast, linking, monthly, products, propensity, segments, sequences, sketches
+from orderlens.operators import forecast, linking, monthly, products, propensity, segments, sequences, sketches
 from orderlens.operators.revenue import units_to_currency
 from orderlens.plans.shop import Shop, emit
 from orderlens.schemas import LANDED_AT
 from orderlens.session import cut_lineage, work_dir
 
 
-# Current state
-
-
-def orders_latest_state(spark: SparkSession, root: str) -> DataFrame:
-    """One row per order id from its latest landed version."""
-    return Shop(spark, root).latest_orders
-
-
-def customers_current(spark: SparkSession, root: str) -> DataFrame:
-    """One row per customer id from its latest landed version."""
-    return Shop(spark, root).current_customers
-
-
-def customer_tier_history(spark: SparkSession, root: str) -> DataFrame:
-    """Validity intervals of each customer's tier by arrival time."""
-    return current.tier_history(Shop(spark, root).raw_customers)
-
-
 # Monthly and cohort reports
 
 

@@ -33,9 +33,10 @@ def run_cleaning(
     paths = cleaning_paths(out, spec)
     query = landing.start_cleaning(spark, table_path(root, spec.name), spec, paths, files_per_batch=files_per_batch)
     query.awaitTermination()
-    for path, schema in ((paths.cleaned, landing.cleaned_schema(spec)), (paths.rejected, spec.schema)):
+    # A later stream over the cleaned table needs its folder, also when nothing has landed.
+    for path in (paths.cleaned, paths.rejected):
         if not exists(spark, path):
-            spark.createDataFrame([], schema).write.mode("append").parquet(path)
+            spark.createDataFrame([], landing.cleaned_schema(spec)).write.partitionBy(landing.BATCH).parquet(path)
     return paths
 
 
@@ -49,12 +50,6 @@ def stream_clean_orders(spark: SparkSession, root: str) -> DataFrame:
     return landing.read_cleaned(spark, paths.cleaned, ORDERS)
 
 
-def stream_rejected_orders(spark: SparkSession, root: str) -> DataFrame:
-    """The quarantine output of the continuous order cleaning."""
-    paths = run_cleaning(spark, root, work_dir(spark, "stream-rejected-orders"), ORDERS)
-    return landing.read_rejected(spark, paths.rejected, ORDERS)
-
-
 def run_customer_running_spend(
     spark: SparkSession, root: str, out: str, files_per_batch: int = landing.FILES_PER_BATCH
 ) -> DataFrame:

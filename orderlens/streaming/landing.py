@@ -2,24 +2,25 @@
 
 Raw rows land as Parquet files, in arrival order, in a landing folder per
 table. A streaming query reads the folder under the declared schema and
-hands every micro-batch to ``foreachBatch``, which
-
-1. keeps one row per distinct content (all columns but ``landed_at``, NULL
-   equal to NULL) with the earliest ``landed_at`` of the batch, the arrival
-   of its first copy;
-2. removes contents already stored by an earlier batch (an anti-join on the
-   raw content, so a copy that lands months later is still dropped);
-3. appends rows holding every required key to the cleaned table and the
-   others, raw, to the quarantine table.
-
-Step 2 also makes a batch idempotent: when a batch is replayed after a stop
-(Spark re-delivers the last uncommitted batch from its checkpoint), rows the
-stopped attempt already wrote are found and not written again, so the
-tables end with each row once. Each append is one Spark job whose files only
-become visible when it commits.
+
+1. groups rows by their content (all columns but ``landed_at``, NULL equal to
+   NULL) in the stream's state, and passes on a content only in the micro-batch
+   that first brings it, with its earliest ``landed_at``. A copy that lands
+   months later finds its content in the state and is dropped;
+2. appends rows holding every required key to the cleaned table and the
+   others, raw, to the quarantine table, both in the micro-batch's partition.
+
+The work of a micro-batch follows its own rows, not the stored history: the state
+is looked up by key, and the stored tables are not read. The state keeps every
+distinct content; with the RocksDB state store it lies on disk, not in memory.
+
+When Spark delivers a batch again after a stop, rows that the stopped attempt
+already wrote to the batch's partition are left out, so the tables end with each
+row once. Each append is one Spark job whose files only become visible when it
+commits.
 
 The cleaned table stores the parsed dates together with their raw text
-(``<column>_text``), which is what later batches compare against, and the
+(``<column>_text``), which is what a repeated batch compares against, and the
 earliest arrival of the micro-batch that stored the row (``batch_arrival``).
 Landing is in arrival order, so ``batch_arrival`` never decreases from one
 batch to the next and is the same on every row of a batch; a downstream
@@ -46,6 +47,8 @@ from orderlens.sources.tables import stream_path
 # covers one stretch of arrival time.
 FILES_PER_BATCH = 16
 BATCH_ARRIVAL = "batch_arrival"
+# Partition column of the stored tables: the micro-batch that wrote a row.
+BATCH = "batch"
 
 
 def raw_text(column: str) -> str:
@@ -61,23 +64,28 @@ class CleanedStreamPaths:
     checkpoint: str
 
 
-def read_landing(spark: SparkSession, path: str, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A stream of raw rows from a landing folder (or one file), under the declared schema."""
-    return (
-        spark.readStream.schema(spec.schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(stream_path(path))
-    )
+def read_landing(
+    spark: SparkSession, path: str, spec: TableSpec, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
+    """A stream of raw rows from a landing folder (or one file), under the declared schema.
+
+    Without ``files_per_batch``, a batch takes all files that have landed.
+    """
+    reader = spark.readStream.schema(spec.schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(stream_path(path))
 
 
 def cleaned_schema(spec: TableSpec) -> T.StructType:
-    """Columns of the cleaned table: parsed content, raw date texts, first arrival."""
+    """Columns of the cleaned table: parsed content, raw date texts, first arrival, micro-batch."""
     fields = []
     for f in spec.content_schema.fields:
         fields.append(T.StructField(f.name, T.DateType() if f.name in spec.date_columns else f.dataType, True))
     fields += [T.StructField(raw_text(c), T.StringType(), True) for c in spec.date_columns]
     fields.append(T.StructField(LANDED_AT, T.TimestampType(), True))
     fields.append(T.StructField(BATCH_ARRIVAL, T.TimestampType(), True))
+    fields.append(T.StructField(BATCH, T.LongType(), True))
     return T.StructType(fields)
 
 
@@ -85,35 +93,45 @@ def _same_content(left: DataFrame, right: DataFrame, columns: list[str]):
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
-def _unseen(spark: SparkSession, rows: DataFrame, stored_path: str, stored_columns: list[str], key: list[str]) -> DataFrame:
-    """Rows whose raw content is not yet in the table at ``stored_path``."""
-    if not exists(spark, stored_path):
-        return rows
-    stored = spark.read.parquet(stored_path).select(*stored_columns).toDF(*key)
-    return rows.join(stored, _same_content(rows, stored, key), "left_anti")
+def first_copies(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each distinct content of a raw stream, in the micro-batch that first brings it.
+
+    Within a micro-batch ``current_timestamp`` is one fixed value, also when the
+    batch is repeated, so it tells contents that are new from known ones.
+    """
+    seen = raw.withColumn("_seen", F.current_timestamp()).groupBy(*spec.content_columns)
+    contents = seen.agg(
+        F.min(LANDED_AT).alias(LANDED_AT), F.min("_seen").alias("_first"), F.max("_seen").alias("_last")
+    )
+    return contents.where(F.col("_first") == F.col("_last")).drop("_first", "_last")
+
+
+def _append(rows: DataFrame, path: str, batch_id: int, key: list[str]) -> None:
+    """Append rows to a batch's partition, but for those that a stopped attempt left there."""
+    spark = rows.sparkSession
+    partition = f"{path}/{BATCH}={batch_id}"
+    if exists(spark, partition):
+        stored = spark.read.schema(rows.schema).parquet(partition)
+        rows = rows.join(stored, _same_content(rows, stored, key), "left_anti")
+    rows.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(BATCH).parquet(path)
 
 
-def clean_batch(batch: DataFrame, spec: TableSpec, paths: CleanedStreamPaths) -> None:
-    """Store one micro-batch: first copies of new contents, split into cleaned and rejected."""
-    spark = batch.sparkSession
+def store_batch(firsts: DataFrame, batch_id: int, spec: TableSpec, paths: CleanedStreamPaths) -> None:
+    """Store one micro-batch of new contents, split into cleaned and rejected."""
     content = spec.content_columns
-    firsts = batch.groupBy(*content).agg(F.min(LANDED_AT).alias(LANDED_AT))
-    # Persisted because both outputs are cut from it after two anti-joins.
+    # Persisted because the state is read once and both outputs are cut from it.
     firsts = firsts.persist()
     try:
         batch_arrival = firsts.agg(F.min(LANDED_AT)).first()[0]
         ok = has_keys(spec.required)
-        stored_cols = [raw_text(c) if c in spec.date_columns else c for c in content]
-        accepted = _unseen(spark, firsts.where(ok), paths.cleaned, stored_cols, content)
-        cleaned = accepted.select(
+        cleaned = firsts.where(ok).select(
             *[parse_day(c).alias(c) if c in spec.date_columns else F.col(c) for c in content],
             *[F.col(c).alias(raw_text(c)) for c in spec.date_columns],
             LANDED_AT,
             F.lit(batch_arrival).cast("timestamp").alias(BATCH_ARRIVAL),
         )
-        cleaned.write.mode("append").parquet(paths.cleaned)
-        rejected = _unseen(spark, firsts.where(~ok), paths.rejected, content, content)
-        rejected.write.mode("append").parquet(paths.rejected)
+        _append(cleaned, paths.cleaned, batch_id, [raw_text(c) if c in spec.date_columns else c for c in content])
+        _append(firsts.where(~ok), paths.rejected, batch_id, content)
     finally:
         firsts.unpersist()
 
@@ -134,8 +152,9 @@ def start_cleaning(
     that did not commit.
     """
     writer = (
-        read_landing(spark, landing, spec, files_per_batch)
-        .writeStream.foreachBatch(lambda df, _batch_id: clean_batch(df, spec, paths))
+        first_copies(read_landing(spark, landing, spec, files_per_batch), spec)
+        .writeStream.outputMode("update")
+        .foreachBatch(lambda df, batch_id: store_batch(df, batch_id, spec, paths))
         .option("checkpointLocation", paths.checkpoint)
         .queryName(f"clean_{spec.name}")
     )

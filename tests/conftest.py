@@ -8,6 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from orderlens.session import RECOMMENDED_CONF
+
 
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR (no default)."""
@@ -17,13 +19,13 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = (
-        SparkSession.builder.master("local[8]")
+        SparkSession.builder.config(map=RECOMMENDED_CONF)
+        .master("local[8]")
         .appName("orderlens-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="orderlens-test-ckpt-"))
         .getOrCreate()
     )

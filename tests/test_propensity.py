@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from orderlens.operators import propensity
 from orderlens.plans import analytics
+from orderlens.plans.shop import Shop
 from tests.conftest import data_root
 
 DAY = dt.date(2024, 1, 1)
@@ -66,5 +67,5 @@ def test_split_is_stable(spark):
 def test_every_dated_current_order_is_scored(spark):
     root = os.path.join(data_root(), "odd")
     scored = analytics.return_propensity_model(spark, root)
-    expected = analytics.orders_latest_state(spark, root).where("customer_id IS NOT NULL AND order_date IS NOT NULL")
+    expected = Shop(spark, root).latest_orders.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
     assert scored.count() == scored.select("order_id").distinct().count() == expected.count()

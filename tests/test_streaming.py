@@ -58,9 +58,16 @@ def test_replayed_batch_adds_nothing(spark, scratch, source_root):
     land_in_files(spark, source_root, landing_root, "shop_orders", 0, N_FILES - 1)
     paths = streams.run_cleaning(spark, landing_root, out, ORDERS, files_per_batch=2)
     before = bag(landing.read_cleaned(spark, paths.cleaned, ORDERS).collect())
-    batch = spark.read.schema(ORDERS.schema).parquet(os.path.join(landing_root, "shop_orders.parquet"))
-    landing.clean_batch(batch, ORDERS, paths)
+    rejected_before = bag(landing.read_rejected(spark, paths.rejected, ORDERS).collect())
+    # As after a stop between storing the last batch and recording it as done.
+    commits = Path(paths.checkpoint) / "commits"
+    last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+    streams.run_cleaning(spark, landing_root, out, ORDERS, files_per_batch=2)
+    assert (commits / str(last)).exists()
     assert bag(landing.read_cleaned(spark, paths.cleaned, ORDERS).collect()) == before
+    assert bag(landing.read_rejected(spark, paths.rejected, ORDERS).collect()) == rejected_before
 
 
 @pytest.mark.parametrize(
