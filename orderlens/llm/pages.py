@@ -5,18 +5,19 @@ footers, sidebars, notices, adverts, forms and reader comments are left out,
 told by element, role and words in class or id; where a page marks its
 article, only that part counts.
 
-What is left may still hold text that a site repeats everywhere. Every
-element's subtree gets a hash of its text, the hashes are counted per host in
-Spark, and subtrees on a large share of a host's pages are deleted. Counting is
-an aggregation with partial sums, so a host with very many pages is no
-burden to one task.
+Where a page marks no article, what is left may still hold text that a site
+repeats everywhere. Every element's subtree gets a hash of its text, the hashes
+are counted per host in Spark, and subtrees on a large share of a host's pages
+are deleted. Pages with the same main text count once, so a story that a site
+serves under many addresses is no template. A marked article stays whole,
+whatever recurs in it. Counting is an aggregation with partial sums, so a host
+with very many pages is no burden to one task.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.texts import map_slices
 from orderlens.session import work_dir
 
-# A subtree is template if it is on this share of a host's pages, and on this many pages at least.
+# A subtree is template if it is on this share of a host's distinct pages, and on this many of them at least.
 TEMPLATE_SHARE = 0.2
 TEMPLATE_PAGES = 10
 
@@ -68,15 +69,24 @@ class Page:
         """A signed 64-bit hash of the text in a range of blocks."""
         return xxhash.xxh64_intdigest("\n".join(self.blocks[slice(*subtree)])) - (1 << 63)
 
+    def has_article(self, first: int = 0, last: int | None = None) -> bool:
+        """Whether a range of blocks holds text of the part that the page marks as its article."""
+        return any(a and not o for a, o in zip(self.article[first:last], self.outside[first:last]))
+
+    def repeatable(self) -> set[int]:
+        """Hashes of the subtrees that can be template: those with text the rules leave, and none of the article."""
+        return {self.digest(s) for s in self.subtrees if not all(self.outside[slice(*s)]) and not self.has_article(*s)}
+
     def text(self, template: set[int]) -> str:
-        """The main text without subtrees whose hash is in ``template``."""
+        """The marked article, or else the main text without subtrees whose hash is in ``template``."""
+        if self.has_article():
+            return "\n".join(b for b, o, a in zip(self.blocks, self.outside, self.article) if a and not o)
         drop = list(self.outside)
         if template:
             for subtree in self.subtrees:
                 if self.digest(subtree) in template:
                     drop[slice(*subtree)] = [True] * (subtree[1] - subtree[0])
-        only = any(a and not o for a, o in zip(self.article, self.outside))
-        return "\n".join(b for b, d, a in zip(self.blocks, drop, self.article) if not d and (a or not only))
+        return "\n".join(b for b, d in zip(self.blocks, drop) if not d)
 
 
 def _is_outside(tag: str, marks: str, in_article: bool) -> bool:
@@ -149,19 +159,24 @@ def site_templates(pages: DataFrame, share: float = TEMPLATE_SHARE, least: int =
     """One row (host, template) per host with the hashes of its template's subtrees.
 
     A page has a limited number of elements and each hash stands for a share
-    of the host's pages, so the list of a host stays short.
+    of the host's pages, so the list of a host stays short. Pages whose URL
+    names no host belong to no site and have no template.
     """
 
-    def count(part: pa.RecordBatch) -> dict:
-        counts: Counter = Counter()
-        for name, source in zip(part["host"].to_pylist(), part["html"].to_pylist()):
-            page = read_page(source)
-            # None counts the page itself
-            counts.update((name, h) for h in {None, *(page.digest(s) for s in page.subtrees if not all(page.outside[slice(*s)]))})
-        return {"host": [k[0] for k in counts], "subtree": [k[1] for k in counts], "n": list(counts.values())}
-
-    found = map_slices(pages.select(host().alias("host"), "html"), {"host": "string", "subtree": "long", "n": "long"}, count, "html")
-    found = found.groupBy("host", "subtree").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    def read(part: pa.RecordBatch) -> dict:
+        found = [read_page(source) for source in part["html"].to_pylist()]
+        return {
+            "host": part["host"],
+            "content": [xxhash.xxh64_intdigest(page.text(set())) - (1 << 63) for page in found],
+            # null counts the page itself
+            "subtrees": [[None, *sorted(page.repeatable())] for page in found],
+        }
+
+    named = pages.select(host().alias("host"), "html").where("host != ''")
+    found = map_slices(named, {"host": "string", "content": "long", "subtrees": "array<long>"}, read, "html")
+    # Copies may differ in their elements; the smallest list stands for all, so that reruns agree.
+    found = found.groupBy("host", "content").agg(F.min("subtrees").alias("subtrees")).select("host", F.explode("subtrees").alias("subtree"))
+    found = found.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= least)
     sizes = found.where("subtree is null").select("host", F.col("n").alias("pages"))
     often = found.where("subtree is not null").join(sizes, "host").where(F.col("n") >= share * F.col("pages"))
     return often.groupBy("host").agg(F.collect_list("subtree").alias("template"))

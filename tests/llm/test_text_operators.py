@@ -160,3 +160,16 @@ def test_site_templates_go(spark):
     rows += [(99, "https://b.example/", f"<p>own</p>{repeated}"), (100, None, None), (100, None, None)]
     got = {r.page_id: r.text for r in pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[3] == "story 3" and got[99] == "own\nRead all our other stories\nand more" and got[100] == ""
+
+
+def test_recurring_main_text_stays(spark):
+    copy = "<div><h2>Method</h2><p>one story under many addresses</p></div>"
+    rows = [(i, f"https://a.example/{i}", f"<article><h2>Method</h2><p>story {i}</p></article>") for i in range(12)]
+    rows += [(20 + i, f"https://a.example/copy/{i}", f"<nav>{i}</nav>{copy}") for i in range(12)]
+    rows += [(40 + i, f"https://b.example/{i}", "<article><p>the same article</p></article>") for i in range(12)]
+    rows += [(60 + i, None, f"<p>Summary</p><p>page {i}</p>") for i in range(12)]
+    got = {r.page_id: r.text for r in pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"Method\nstory {i}" for i in range(12))
+    assert {got[20 + i] for i in range(12)} == {"Method\none story under many addresses"}
+    assert {got[40 + i] for i in range(12)} == {"the same article"}
+    assert all(got[60 + i] == f"Summary\npage {i}" for i in range(12))
