@@ -89,11 +89,15 @@ class ByteNetwork:
         total = np.column_stack([np.bincount(owner, weighted[:, k], minlength=n) for k in range(len(self.languages))])
         total = total / np.maximum(np.bincount(owner, length, minlength=n), 1)[:, None]
         best = total.argmax(axis=1)
-        letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+        letters = has_letter(texts)
         names = np.where(letters, np.array(self.languages, object)[best], UNKNOWN)
         return names, np.where(letters, np.minimum(total[np.arange(n), best], 1), 0.0)
 
 
+def has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+
+
 def softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(axis=1, keepdims=True))
     return e / e.sum(axis=1, keepdims=True)
@@ -173,12 +177,18 @@ def identify(documents: DataFrame, net: ByteNetwork) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, net: ByteNetwork, accept: float = ACCEPT) -> DataFrame:
-    """The documents with a clear language, with all their columns; those without letters or below ``accept`` go."""
+    """The documents with a clear language, with all their columns; those without letters or below ``accept`` go.
+
+    A network that has learned no language tells nothing of a text, so all documents with letters stay.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(net)
 
     def run(batches):
         for part in slices(batches, "text"):
-            names, score = shared.value.predict(part["text"])
-            yield part.filter(pa.array((names != UNKNOWN) & (score >= accept)))
+            keep = has_letter(part["text"])
+            if shared.value.languages:
+                names, score = shared.value.predict(part["text"])
+                keep = (names != UNKNOWN) & (score >= accept)
+            yield part.filter(pa.array(keep))
 
     return documents.mapInArrow(run, documents.schema)

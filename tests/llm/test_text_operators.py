@@ -133,6 +133,12 @@ def test_language_on_held_out_documents(spark):
     assert {r.lang_pred for r in language.identify(docs, language.train(docs.limit(0))).collect()} == {"und"}
 
 
+def test_documents_stay_when_no_language_is_labelled(spark):
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(["some words", "más palabras", "12 !", "", None])], "doc_id long, text string, lang string")
+    kept = language.keep_identified(docs, language.train(docs)).collect()
+    assert sorted(r.doc_id for r in kept) == [0, 1]
+
+
 def test_filters_match_whole_network():
     net = language.fit(pa.array(["the thing", "schön und gut"] * 20), ["en", "de"] * 20)
     rows = language.windows(pa.array(["one text of some length " * 40]))[0]
