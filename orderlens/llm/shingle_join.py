@@ -35,6 +35,7 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from orderlens.llm.texts import map_slices, mix, shingle_sets, slices
 from orderlens.operators.components import connected_components
@@ -276,6 +277,16 @@ def linked_sets(documents: DataFrame, sizes: DataFrame) -> DataFrame:
     return components.toDF("node", "component")
 
 
+def with_nodes(documents: DataFrame) -> DataFrame:
+    """The documents with a further column ``node``, the digest of their shingle set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            yield part.append_column("node", pa.array([node(s) for s in shingle_sets(part["text"], WORDS)], pa.int64()))
+
+    return documents.mapInArrow(run, StructType([*documents.schema.fields, StructField("node", LongType())]))
+
+
 def similar_documents(documents: DataFrame) -> DataFrame:
     """One row (doc_id, n_shingles, component_id) per document.
 
@@ -283,6 +294,11 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     document's own included. Documents without words have no shingles and link
     with nothing.
     """
+    return similar_sets(documents).drop("node")
+
+
+def similar_sets(documents: DataFrame) -> DataFrame:
+    """Like ``similar_documents``, with the digest ``node`` of each document's set, which tells texts of one doc_id apart."""
     index = cut_lineage(set_index(documents, corpus_order(documents)))
     filled = index.where("n_shingles > 0")
     one = filled.groupBy("node").agg(F.min(F.struct("doc_id", "n_shingles", "keys", "signature")).alias("one"))
@@ -293,5 +309,5 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     labelled = smallest.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     heads = labelled.groupBy("component").agg(F.min("smallest").alias("component_id"))
     labels = labelled.join(heads, "component").select("node", "component_id")
-    empty = index.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return filled.join(labels, "node").select("doc_id", "n_shingles", "component_id").union(empty)
+    empty = index.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "node")
+    return filled.join(labels, "node").select("doc_id", "n_shingles", "component_id", "node").union(empty)

@@ -87,6 +87,14 @@ def test_similar_documents_equal_brute_force(spark):
     assert shingle_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    copied, single = " ".join(f"word{k}" for k in range(40)), " ".join(f"other{k}" for k in range(40))
+    docs = spark.createDataFrame([(1, copied), (2, copied + " more"), (2, single), (3, copied)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_similar(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [(1, copied), (2, single)]
+
+
 def test_tool_calls(spark):
     events = [
         (1, 5, "call", "b", "a", "find", '{"n": "x"}'),
