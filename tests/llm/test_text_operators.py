@@ -120,6 +120,12 @@ def test_quality_on_held_out_documents(spark):
     assert {round(r.score, 6) for r in quality.score_documents(odd, unlabelled).collect()} == {0.5}
 
 
+def test_quality_training_takes_ten_passes():
+    x = quality.describe(pa.array(["good words here", "BAD!! TEXT!!"] * 20))
+    labels = np.array([1.0, 0.0] * 20)
+    assert np.array_equal(quality.fit(x, labels).table, quality.fit(x, labels, epochs=10).table)
+
+
 def test_language_on_held_out_documents(spark):
     rng = random.Random(1)
     syllables = {"en": ["the", "ing", "wh"], "de": ["sch", "ung", "ö"], "fr": ["eau", "ç", "oi"]}
