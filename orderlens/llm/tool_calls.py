@@ -19,7 +19,17 @@ from pyspark.sql import functions as F
 from orderlens.session import cut_lineage
 
 KEY = ["conv_id", "call_id"]
-SCHEMA = "properties map<string, struct<type: string, enum: array<string>>>, required array<string>, additionalProperties boolean"
+# Levels of nested values that are checked; arguments are the first.
+DEPTH = 3
+# Keywords that restrict nothing.
+NOTES = ["$comment", "$id", "$schema", "default", "deprecated", "description", "examples", "format", "readOnly", "title", "writeOnly"]
+
+
+def _schema_type(depth: int = DEPTH) -> str:
+    """The part of a JSON schema that is checked, as a Spark type."""
+    inner = f", properties: map<string, {_schema_type(depth - 1)}>, required: array<string>, additionalProperties: boolean" if depth else ""
+    items = f", items: {_schema_type(depth - 1)}" if depth else ""
+    return f"struct<type: string, enum: array<string>{inner}{items}>"
 
 
 def _first(events: DataFrame, kind: str, **columns: str) -> DataFrame:
@@ -63,24 +73,56 @@ def _json_type(value: Column) -> Column:
     )
 
 
-def _errors(arguments: Column, schema: Column) -> Column:
-    """What a call's arguments (a map of variants) break in the schema, sorted; null where either is missing."""
-
-    def wrong(name: Column, value: Column) -> Column:
-        rule, kind = schema["properties"][name], _json_type(value)
-        # "type" may also be a list of names
-        typed = rule["type"].isNull() | rule["type"].contains(kind) | ((kind == "integer") & rule["type"].contains("number"))
-        listed = rule["enum"].isNull() | F.array_contains(rule["enum"], F.try_variant_get(value, "$", "string"))
-        return (
-            F.when(rule.isNull(), F.when(~F.coalesce(schema["additionalProperties"], F.lit(True)), F.concat(F.lit("unknown: "), name)))
-            .when(~typed, F.concat(F.lit("wrong type: "), name))
-            .when(~F.coalesce(listed, F.lit(False)), F.concat(F.lit("not allowed: "), name))
+def _value_errors(value: Column, rule: Column, place: Column, depth: int) -> Column:
+    """What a variant breaks in its schema, down to ``depth`` further levels."""
+    kind = _json_type(value)
+    # "type" may also be a list of names
+    typed = rule["type"].isNull() | rule["type"].contains(kind) | ((kind == "integer") & rule["type"].contains("number"))
+    listed = rule["enum"].isNull() | F.array_contains(rule["enum"], F.try_variant_get(value, "$", "string"))
+    found = F.when(~typed, F.array(F.concat(F.lit("wrong type: "), place)))
+    found = found.when(~F.coalesce(listed, F.lit(False)), F.array(F.concat(F.lit("not allowed: "), place)))
+    if depth:
+
+        def item(one: Column, k: Column) -> Column:
+            return _value_errors(one, rule["items"], F.concat(place, F.lit("["), k.cast("string"), F.lit("]")), depth - 1)
+
+        ruled = rule["properties"].isNotNull() | rule["required"].isNotNull() | rule["additionalProperties"].isNotNull()
+        fields = F.try_variant_get(value, "$", "map<string, variant>")
+        found = found.when(ruled & (kind == "object"), _errors(fields, rule, F.concat(place, F.lit(".")), depth))
+        items = F.try_variant_get(value, "$", "array<variant>")
+        found = found.when(rule["items"].isNotNull() & (kind == "array"), F.flatten(F.transform(items, item)))
+    return found.otherwise(F.array().cast("array<string>"))
+
+
+def _errors(fields: Column, schema: Column, within: Column, depth: int = DEPTH) -> Column:
+    """What an object's fields (a map of variants) break in the schema; ``within`` is put before their names."""
+
+    def wrong(entry: Column) -> Column:
+        rule, place = F.try_element_at(schema["properties"], entry["key"]), F.concat(within, entry["key"])
+        unknown = F.when(schema["additionalProperties"], F.array().cast("array<string>")).otherwise(F.array(F.concat(F.lit("unknown: "), place)))
+        free = F.when(schema["additionalProperties"].isNull(), F.array().cast("array<string>")).otherwise(unknown)
+        return F.when(rule.isNull(), free).otherwise(_value_errors(entry["value"], rule, place, depth - 1))
+
+    absent = F.array_except(F.coalesce(schema["required"], F.array()), F.map_keys(fields))
+    missing = F.transform(absent, lambda name: F.concat(F.lit("missing: "), within, name))
+    return F.concat(missing, F.flatten(F.transform(F.map_entries(fields), wrong)))
+
+
+def _unchecked(schema: Column, depth: int = DEPTH) -> Column:
+    """Keywords of a schema (a variant) that restrict values but are not checked, those below ``depth`` levels included."""
+    fields = F.try_variant_get(schema, "$", "map<string, variant>")
+    known = [*NOTES, "type", "enum", *(["properties", "required", "additionalProperties", "items"] if depth else [])]
+    found = F.filter(F.map_keys(fields), lambda name: ~name.isin(known))
+    if depth:
+        more = F.try_variant_get(schema, "$.additionalProperties", "variant")
+        inner = F.map_values(F.try_variant_get(schema, "$.properties", "map<string, variant>"))
+        found = F.concat(
+            found,
+            F.when(more.isNotNull() & (_json_type(more) != "boolean"), F.array(F.lit("additionalProperties"))).otherwise(F.array()),
+            F.coalesce(F.flatten(F.transform(inner, lambda one: _unchecked(one, depth - 1))), F.array()),
+            _unchecked(F.try_variant_get(schema, "$.items", "variant"), depth - 1),
         )
-
-    names = F.map_keys(arguments)
-    missing = F.transform(F.array_except(F.coalesce(schema["required"], F.array()), names), lambda n: F.concat(F.lit("missing: "), n))
-    broken = F.transform(F.map_entries(arguments), lambda e: wrong(e["key"], e["value"]))
-    return F.array_sort(F.concat(missing, F.array_compact(broken)))
+    return F.coalesce(found, F.array().cast("array<string>"))
 
 
 def link_tool_calls(events: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -93,14 +135,17 @@ def link_tool_calls(events: DataFrame, schemas: DataFrame) -> DataFrame:
     Sorting by conv_id, level, turn and call_id gives an order in which no call
     precedes what it builds on. ``status`` is ``answered``, ``unanswered`` or, for a
     result without call, ``no call``. ``errors`` lists what is wrong with the arguments;
-    it is empty for valid ones. ``record`` holds all of it as canonical JSON. Of events
+    it is empty for valid ones. Types, enums, required and additional properties are
+    checked in ``DEPTH`` levels of nested objects and arrays; any other keyword that
+    restricts values is listed as ``not checked``. ``record`` holds all of it as canonical JSON. Of events
     with the same identifier the first counts; those without conversation or call
     identifier cannot be linked and are left out.
     """
     calls = cut_lineage(_first(events, "call", turn="turn", tool="tool", arguments="payload", parent_id="parent_id"))
     results = _first(events, "result", result_turn="turn", result="payload")
     rules = schemas.where("tool is not null").groupBy("tool").agg(F.min("schema").alias("schema"))
-    rules = rules.select("tool", F.from_json("schema", SCHEMA).alias("rule"))
+    unchecked = F.transform(F.array_distinct(_unchecked(F.try_parse_json("schema"))), lambda name: F.concat(F.lit("not checked: "), name))
+    rules = rules.select("tool", F.from_json("schema", _schema_type()).alias("rule"), unchecked.alias("unchecked"))
     linked = calls.join(levels(calls), KEY).withColumn("called", F.lit(True)).join(results, KEY, "full").join(rules, "tool", "left")
     parsed = F.try_parse_json("arguments")
     fields = F.try_variant_get(parsed, "$", "map<string, variant>")
@@ -108,7 +153,7 @@ def link_tool_calls(events: DataFrame, schemas: DataFrame) -> DataFrame:
         F.when(F.col("called").isNull(), F.array())
         .when(fields.isNull(), F.array(F.lit("arguments are no JSON object")))
         .when(F.col("rule").isNull(), F.array(F.lit("unknown tool")))
-        .otherwise(_errors(fields, F.col("rule")))
+        .otherwise(F.array_sort(F.concat(_errors(fields, F.col("rule"), F.lit("")), "unchecked")))
     )
     linked = linked.withColumn("errors", F.when(F.col("called") & F.col("level").isNull(), F.array(F.lit("circular"))).otherwise(errors))
     status = F.when(F.col("called").isNull(), "no call").when(F.col("result_turn").isNull(), "unanswered").otherwise("answered")

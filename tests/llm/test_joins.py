@@ -120,6 +120,19 @@ def test_tool_calls(spark):
     assert all(json.loads(r.record) for r in got.values())
 
 
+def test_nested_arguments_are_checked(spark):
+    point = {"type": "object", "properties": {"x": {"type": "number"}}, "required": ["x"], "additionalProperties": False}
+    schemas = [
+        ("draw", json.dumps({"properties": {"at": point, "tags": {"type": "array", "items": {"type": "string"}}}})),
+        ("wait", json.dumps({"properties": {"s": {"type": "integer", "minimum": 1, "title": "seconds"}}})),
+    ]
+    payloads = [("draw", {"at": {"x": 1}, "tags": ["a"]}), ("draw", {"at": {"y": 1}, "tags": ["a", 2]}), ("draw", {"at": {"x": "1"}}), ("wait", {"s": 0})]
+    events = [("c", i, "call", str(i), None, tool, json.dumps(p)) for i, (tool, p) in enumerate(payloads)]
+    events = spark.createDataFrame(events, "conv_id string, turn int, kind string, call_id string, parent_id string, tool string, payload string")
+    got = {r.turn: r.errors for r in link_tool_calls(events, spark.createDataFrame(schemas, "tool string, schema string")).collect()}
+    assert got == {0: [], 1: ["missing: at.x", "unknown: at.y", "wrong type: tags[1]"], 2: ["wrong type: at.x"], 3: ["not checked: minimum"]}
+
+
 def test_pipeline_on_odd_tables(spark):
     rows = corpus_pipeline.run(spark, f"{data_root()}/odd")
     assert rows.count() > 0 and rows.where("offset + length > 2048").count() == 0
