@@ -10,9 +10,11 @@ into one value, near 0 for words and spread over 0 to 1 for random strings.
 
 How random must a string look? The corpus itself answers: plain words (letters
 only, no capital inside) show how often ordinary text of that length reaches a
-value. These rates are p-values, and the Benjamini-Hochberg procedure over all
-other strings sets the limit per length, so that at most ``FALSE_SHARE`` of the
-added finds are expected to be ordinary text.
+value; where none of them does, a fixed rate measured on English prose stands
+in, so that small corpora are judged too. These rates are p-values, and the
+Benjamini-Hochberg procedure over all other strings sets the limit per length,
+so that at most ``FALSE_SHARE`` of the added finds are expected to be ordinary
+text.
 """
 
 from __future__ import annotations
@@ -33,6 +35,9 @@ FALSE_SHARE = 0.01
 MIN_LENGTH = 16
 # A string that the tests themselves reject at this level is not random, whatever ordinary words do.
 REJECTED = 1e-3
+# How often ordinary words pass ``REJECTED``, for corpora whose own words are too few to tell: of 128,509 different runs
+# of 16 letters from English prose without its spaces none did, and longer runs stay further away.
+WORD_RATE = 1e-5
 BINS = 200
 BANDS = 12
 
@@ -123,12 +128,15 @@ def limits(documents: DataFrame, false_share: float = FALSE_SHARE) -> list[int]:
     strings = table[0]
     # Shorter words look more random than longer ones, so they may stand in for those.
     words = np.cumsum(table[1], axis=0)
-    rates = (np.cumsum(words, axis=1) + 1) / (words.sum(axis=1, keepdims=True) + 1)
+    reached = np.cumsum(words, axis=1)
+    rates = (reached + 1) / (words.sum(axis=1, keepdims=True) + 1)
+    most = int(-10 * math.log10(REJECTED))
+    unseen = (reached == 0) & (np.arange(BINS) < most)
+    rates[unseen] = np.minimum(rates[unseen], WORD_RATE)
     order = np.argsort(rates, axis=None)
     ranked, found = rates.ravel()[order], np.cumsum(strings.ravel()[order])
     passed = np.flatnonzero(ranked * max(found[-1], 1) <= false_share * found)
     limit = ranked[passed[-1]] if len(passed) else 0.0
-    most = int(-10 * math.log10(REJECTED))
     return np.minimum((rates <= limit).sum(axis=1), most).tolist()
 
 

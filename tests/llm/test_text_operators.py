@@ -99,6 +99,15 @@ def test_secret_patterns_and_random_strings(spark):
     assert secrets.scan(docs.limit(0), secrets.limits(docs.limit(0))).count() == 0
 
 
+def test_random_strings_in_a_small_corpus(spark):
+    rng = random.Random(9)
+    # made-up keys
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=32)) for _ in range(20)]
+    docs = table(spark, ["a few short words", "internationalisation", *keys])
+    rows = {r.doc_id: r.spans for r in secrets.scan(docs, secrets.limits(docs)).collect()}
+    assert rows[0] == rows[1] == "" and sum(rows[2 + k] == "random:0:32" for k in range(20)) >= 17
+
+
 def made_up_text(rng, syllables, n=60):
     return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(n))
 
