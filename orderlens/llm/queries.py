@@ -12,7 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import byte_bpe, language, near_vectors, neighbours, packing, pages, quality, secrets, shingle_join
+from orderlens.llm import (
+    byte_bpe,
+    language,
+    near_vectors,
+    neighbours,
+    packing,
+    pages,
+    quality,
+    secrets,
+    sentence_pieces,
+    shingle_join,
+    source_divergence,
+    token_alignment,
+)
 from orderlens.llm.labelled import held_out
 
 
@@ -72,3 +85,19 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     documents = table(spark, root, "documents")
     found = language.identify(documents, language.train(documents))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common these links are."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return token_alignment.align_documents(table(spark, root, "documents"), *files)
+
+
+def piece_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Every document encoded with a SentencePiece model and decoded again."""
+    return sentence_pieces.encode_documents(table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far apart the vocabularies of each language's sources are, and the terms that set each source apart."""
+    return source_divergence.audit_sources(table(spark, root, "documents"))
