@@ -22,19 +22,14 @@ def _col(c: str | Column) -> Column:
 
 
 def money(c: str | Column) -> Column:
-    """Cast a double money value to an exact two-decimal value."""
-    return _col(c).cast(MONEY)
+    """A double money value as an exact two-decimal value; NULL if it is no number or has over 16 digits before the point."""
+    return _col(c).try_cast(MONEY)
 
 
 def net_amount(total: str | Column = "total_amount", pct: str | Column = "discount_pct") -> Column:
     """Exact ``total x (1 - pct / 100)``; NULL if either is NULL, never clamped or rounded."""
     hundred = F.lit(Decimal("100")).cast(T.DecimalType(3, 0))
-    return money(total) * (hundred - _col(pct).cast(PERCENT)) * F.lit(Decimal("0.01"))
-
-
-def as_double(c: str | Column) -> Column:
-    """Emit an exact decimal as double."""
-    return _col(c).cast(T.DoubleType())
+    return money(total) * (hundred - _col(pct).try_cast(PERCENT)) * F.lit(Decimal("0.01"))
 
 
 def ratio(numerator: str | Column, denominator: str | Column) -> Column:

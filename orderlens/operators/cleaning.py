@@ -9,7 +9,6 @@ only in tier case or date format both survive.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -77,22 +76,3 @@ def rejected_orders(raw: DataFrame) -> DataFrame:
     Exactly the complement of ``clean_orders`` within the distinct rows.
     """
     return distinct_content(raw, ORDERS).where(~has_keys(ORDERS.required))
-
-
-@dataclass
-class CleanTables:
-    """The four cleaned tables of one job."""
-
-    customers: DataFrame
-    orders: DataFrame
-    items: DataFrame
-    returns: DataFrame
-
-    @classmethod
-    def from_raw(cls, customers: DataFrame, orders: DataFrame, items: DataFrame, returns: DataFrame) -> "CleanTables":
-        return cls(
-            customers=clean_customers(customers),
-            orders=clean_orders(orders),
-            items=clean_order_items(items),
-            returns=clean_returns(returns),
-        )

@@ -22,16 +22,17 @@ ORDER_VERSION_ORDER = ["landed_at", "status", "order_date", "customer_id", "tota
 CUSTOMER_VERSION_ORDER = ["landed_at", "customer_tier", "signup_date", "country", "email"]
 
 
-def _latest(raw: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Per non-NULL key, the row greatest in ``order`` (raw values, dates still text)."""
-    best = raw.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(F.struct(*order)).alias("_v"))
-    return best.select(key, *[F.col(f"_v.{c}").alias(c) for c in order])
+def _latest(raw: DataFrame, key: str, order: list[str], per: list[str] | None = None) -> DataFrame:
+    """Per non-NULL key (and value of ``per``), the row greatest in ``order`` (raw values, dates still text)."""
+    keys = [key, *(per or [])]
+    best = raw.where(F.col(key).isNotNull()).groupBy(keys).agg(F.max(F.struct(*order)).alias("_v"))
+    return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in order])
 
 
-def latest_order_versions(raw_orders: DataFrame) -> DataFrame:
-    """Latest raw version of each order id, values as landed (date unparsed)."""
-    return _latest(raw_orders, "order_id", ORDER_VERSION_ORDER).select(
-        "order_id", "customer_id", "order_date", "status", "total_amount", "discount_pct", "landed_at"
+def latest_order_versions(raw_orders: DataFrame, per: list[str] | None = None) -> DataFrame:
+    """Latest raw version of each order id, values as landed (date unparsed); with ``per``, the latest for each value of these columns."""
+    return _latest(raw_orders, "order_id", ORDER_VERSION_ORDER, per).select(
+        *(per or []), "order_id", "customer_id", "order_date", "status", "total_amount", "discount_pct", "landed_at"
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import month_label
 from orderlens.functions.money import ratio
+from orderlens.operators.medians import with_lower_median
 from orderlens.operators.revenue import allocate_net, allocated_total, units_to_currency
 from orderlens.session import cut_lineage
 
@@ -166,3 +167,45 @@ def frequent_product_sets(current_orders: DataFrame, items: DataFrame, min_per_m
         return cut_lineage(sets)
     finally:
         baskets.unpersist()
+
+
+def product_master(items: DataFrame) -> DataFrame:
+    """One row per product on order lines: its category in one spelling, its usual price and its number of lines.
+
+    The category is the one on most of the product's lines, whatever its case; it is
+    spelled as on most lines of all products. The usual price is the positive price on
+    most lines. Ties go to the first text and to the higher price.
+
+    Lines are counted once per product, category and price. All answers come from
+    that much smaller table.
+    """
+    lines = items.where(F.col("product_id").isNotNull())
+    counts = lines.groupBy("product_id", "category", "unit_price").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("_name", F.lower("category"))
+
+    def most(value: str, keys: list[str], out: str) -> DataFrame:
+        """The value with the largest count per group, ties to the smallest value."""
+        per_value = counts.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.sum("n").alias("_n"))
+        return per_value.groupBy(keys).agg(F.min(F.struct(-F.col("_n"), value))[value].alias(out))
+
+    categories = most("_name", ["product_id"], "_name").join(most("category", ["_name"], "category"), "_name")
+    price = F.when((F.col("unit_price") > 0) & ~F.isnan("unit_price"), F.col("unit_price"))
+    prices = counts.groupBy("product_id", price.alias("_price")).agg(F.sum("n").alias("_n"))
+    known = F.when(F.col("_price").isNotNull(), F.struct("_n", "_price"))
+    prices = prices.groupBy("product_id").agg(F.max(known)["_price"].alias("usual_price"), F.sum("_n").alias("n_lines"))
+    return prices.join(categories, "product_id", "left").select("product_id", "category", "usual_price", "n_lines")
+
+
+def basket_size_trend(current_orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per order month the mean and lower median of distinct products and of lines per current order with lines."""
+    baskets = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"), F.countDistinct("product_id").alias("products"))
+    orders = current_orders.where(F.col("order_date").isNotNull()).select("order_id", month_label("order_date").alias("month"))
+    # One row per month and basket size from here on.
+    sizes = orders.join(baskets, "order_id").groupBy("month", "products", "lines").agg(F.count(F.lit(1)).alias("n"))
+    parts = []
+    for size in ("products", "lines"):
+        counts = with_lower_median(sizes.groupBy("month", size).agg(F.sum("n").alias("n")), ["month"], size, "n", f"median_{size}")
+        mean = F.try_divide(F.sum(F.col(size) * F.col("n")), F.sum("n")).alias(f"mean_{size}")
+        parts.append(counts.groupBy("month").agg(F.sum("n").alias("n_orders"), mean, F.first(f"median_{size}").alias(f"median_{size}")))
+    products, lines = parts
+    return products.join(lines.drop("n_orders"), "month")

@@ -1,12 +1,10 @@
 """Per-customer order sequences: gaps between orders and running spend.
 
-A window partitioned by customer would put every order of the busiest
-customer (several percent of all orders) into one task. Instead, orders are
-put in one global order by (customer, date, order id) with balanced range
-partitions; "the previous order" becomes the row at position - 1, and a
-running sum becomes a difference of two global prefix sums. Every step is a
-balanced shuffle or a join with a table whose size is bounded by the number
-of blocks.
+A window over all orders of a customer would put every order of the busiest
+customer (several percent of all orders) into one task. Orders are therefore
+first reduced to one row per customer and day. A customer has no more of those
+than the history has days, so the step from day to day is a small window, and
+the orders of one day meet that day's row in a join on customer and day.
 """
 
 from __future__ import annotations
@@ -14,76 +12,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.ranking import with_global_position
-
-SEQUENCE_ORDER = ["customer_id", "order_date", "order_id"]
-
-
-def _positioned(orders: DataFrame) -> DataFrame:
-    return with_global_position(orders, [F.col(c).asc_nulls_first() for c in SEQUENCE_ORDER], "_pos")
+DAY = ["customer_id", "order_date"]
 
 
 def order_gaps(current_orders: DataFrame) -> DataFrame:
-    """Each dated order with the date of its customer's previous order and the gap in days."""
-    rows = _positioned(
-        current_orders.where(F.col("order_date").isNotNull()).select("customer_id", "order_id", "order_date")
-    )
-    previous = rows.select(
-        (F.col("_pos") + 1).alias("_pos"), F.col("customer_id").alias("_pc"), F.col("order_date").alias("_pd")
-    )
-    joined = rows.join(previous, "_pos", "left")
-    prev_date = F.when(F.col("_pc") == F.col("customer_id"), F.col("_pd"))
-    return joined.select(
+    """Each dated order with the date of its customer's previous order and the gap in days.
+
+    Orders of one day follow each other by order id.
+    """
+    orders = current_orders.where(F.col("order_date").isNotNull()).select("customer_id", "order_id", "order_date")
+    before = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    days = orders.groupBy(DAY).agg(F.min("order_id").alias("_first")).withColumn("_before", before)
+    previous = F.when(F.col("order_id") == F.col("_first"), F.col("_before")).otherwise(F.col("order_date"))
+    return orders.join(days, DAY).select(
         "customer_id",
         "order_id",
         "order_date",
-        prev_date.alias("prev_order_date"),
-        F.datediff("order_date", prev_date).cast("int").alias("gap_days"),
-    )
-
-
-def with_prefix_sum(df: DataFrame, position: str, value: str, out: str, block_rows: int = 1 << 20) -> DataFrame:
-    """Add the inclusive prefix sum of ``value`` in ``position`` order (positions 0..n-1, no gaps).
-
-    Rows fall into blocks of ``block_rows`` consecutive positions; each block
-    is summed locally and the block totals (n / block_rows rows) give each
-    block's offset.
-    """
-    blocked = df.withColumn("_blk", F.floor(F.col(position) / F.lit(block_rows)))
-    totals = blocked.groupBy("_blk").agg(F.sum(value).alias("_bt"))
-    before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_blk", F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_boff"))
-    local = Window.partitionBy("_blk").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
-    summed = blocked.withColumn("_local", F.sum(value).over(local))
-    return (
-        summed.join(F.broadcast(offsets), "_blk")
-        .withColumn(out, F.col("_boff") + F.col("_local"))
-        .drop("_blk", "_boff", "_local")
+        previous.alias("prev_order_date"),
+        F.datediff("order_date", previous).alias("gap_days"),
     )
 
 
 def running_spend(current_orders: DataFrame) -> DataFrame:
-    """Each dated order with its position in the customer's sequence and the spend so far.
-
-    NULL nets count as 0. The customer's spend before its first order is
-    the global prefix just before that order, so the running spend is the
-    global prefix minus that base.
-    """
-    rows = _positioned(
-        current_orders.where(F.col("order_date").isNotNull()).select(
-            "customer_id", "order_id", "order_date", F.coalesce("net_amount", F.lit(0)).alias("_net")
-        )
+    """Each dated order with its position in the customer's sequence and the spend so far; NULL nets count as 0."""
+    orders = current_orders.where(F.col("order_date").isNotNull()).select(
+        "customer_id", "order_id", "order_date", F.coalesce("net_amount", F.lit(0)).alias("_net")
     )
-    rows = with_prefix_sum(rows, "_pos", "_net", "_prefix")
-    first = rows.groupBy(F.col("customer_id").alias("_c")).agg(
-        F.min("_pos").alias("_first"),
-        F.min_by(F.col("_prefix") - F.col("_net"), F.col("_pos")).alias("_base"),
+    earlier = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = orders.groupBy(DAY).agg(F.sum("_net").alias("_net"), F.count("*").alias("_n"))
+    days = days.select(
+        *DAY,
+        F.coalesce(F.sum("_net").over(earlier), F.lit(0)).alias("_net_before"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n_before"),
     )
-    joined = rows.join(first, rows["customer_id"] == first["_c"])
-    return joined.select(
+    same_day = Window.partitionBy(DAY).orderBy("order_id")
+    so_far = same_day.rowsBetween(Window.unboundedPreceding, 0)
+    ranked = orders.withColumns({"_seq": F.row_number().over(same_day), "_sum": F.sum("_net").over(so_far)})
+    return ranked.join(days, DAY).select(
         "customer_id",
         "order_id",
         "order_date",
-        (F.col("_pos") - F.col("_first") + 1).cast("int").alias("order_seq"),
-        (F.col("_prefix") - F.col("_base")).alias("running_net_spend"),
+        (F.col("_n_before") + F.col("_seq")).cast("int").alias("order_seq"),
+        (F.col("_net_before") + F.col("_sum")).alias("running_net_spend"),
     )

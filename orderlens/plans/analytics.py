@@ -10,11 +10,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import forecast, linking, monthly, products, propensity, segments, sequences, sketches
+from orderlens.operators import (
+    current,
+    forecast,
+    intervals,
+    linking,
+    monthly,
+    products,
+    profiles,
+    propensity,
+    recommend,
+    restatements,
+    sales,
+    segments,
+    sequences,
+    sketches,
+)
 from orderlens.operators.revenue import units_to_currency
 from orderlens.plans.shop import Shop, emit
 from orderlens.schemas import LANDED_AT
 from orderlens.session import cut_lineage, work_dir
+from orderlens.sources.sinks import read_dataset, write_dataset
 
 
 # Monthly and cohort reports
@@ -62,9 +78,81 @@ def average_order_value_by_tier(spark: SparkSession, root: str) -> DataFrame:
     return monthly.average_order_value_by_tier(shop.current_orders, shop.current_customers)
 
 
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    return emit(restatements.revenue_restatements(Shop(spark, root).raw_orders))
+
+
+def basket_size_trend(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return products.basket_size_trend(shop.current_orders, shop.items)
+
+
+def discount_effect_by_tier(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return profiles.discount_effect_by_tier(shop.current_orders, shop.current_customers, shop.returns)
+
+
+def refund_reason_by_category(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return emit(profiles.refund_reason_by_category(shop.returns, shop.items))
+
+
+# Tables for other reports
+
+
+def _published(rows: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write a table as the new contents of its dataset, and read it back."""
+    rows = emit(rows)
+    write_dataset(rows, folder, partition_by)
+    return read_dataset(rows.sparkSession, folder, rows.schema)
+
+
+def sales_fact_build(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Publish the line-level sales table, partitioned by order year and month."""
+    shop = Shop(spark, root)
+    history = current.tier_history(shop.raw_customers)
+    lines = sales.sales_lines(shop.current_orders, shop.items, shop.current_customers, history)
+    return _published(lines, output or work_dir(spark, "sales-fact"), ("year", "month")).drop("year", "month")
+
+
+def customer_profile_build(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Publish one profile per current customer."""
+    shop = Shop(spark, root)
+    found = profiles.customer_profiles(shop.current_customers, shop.current_orders, shop.items, shop.returns)
+    return _published(found, output or work_dir(spark, "customer-profiles"))
+
+
+def product_master(spark: SparkSession, root: str) -> DataFrame:
+    return products.product_master(Shop(spark, root).items)
+
+
+def order_total_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return emit(profiles.order_total_mismatches(shop.current_orders, shop.items))
+
+
 # Customer sequences and segments
 
 
+def customer_churn_risk(spark: SparkSession, root: str) -> DataFrame:
+    return intervals.customers_at_risk(Shop(spark, root).current_orders)
+
+
+def repeat_purchase_interval_by_product(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return intervals.repeat_intervals(shop.current_orders, shop.items)
+
+
+def order_status_durations(spark: SparkSession, root: str) -> DataFrame:
+    return intervals.status_durations(Shop(spark, root).raw_orders)
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products per customer that they have not bought yet."""
+    shop = Shop(spark, root)
+    return recommend.recommend_products(shop.current_orders, shop.items)
+
+
 def order_gaps_per_customer(spark: SparkSession, root: str) -> DataFrame:
     return sequences.order_gaps(Shop(spark, root).current_orders)
 

@@ -102,6 +102,15 @@ class JobReport:
         return spark.createDataFrame(rows, COUNTS_SCHEMA)
 
 
+def store_cleaned(shop: Shop, output_root: str) -> None:
+    """Write the cleaned tables and let everything that the shop derives later start from the stored ones."""
+    for name in CLEANED:
+        table = getattr(shop, name)
+        path = dataset_path(output_root, f"cleaned_{name}")
+        write_dataset(table, path)
+        setattr(shop, name, read_dataset(shop.spark, path, table.schema))
+
+
 def run_job(spark: SparkSession, input_root: str, output_root: str, fmt: str = "parquet") -> JobReport:
     """Read, clean, quarantine, check, and publish the three datasets.
 
@@ -112,12 +121,7 @@ def run_job(spark: SparkSession, input_root: str, output_root: str, fmt: str = "
     lineage, which is deterministic.
     """
     shop = Shop(spark, input_root, fmt)
-    for name in CLEANED:
-        table = getattr(shop, name)
-        path = dataset_path(output_root, f"cleaned_{name}")
-        write_dataset(table, path)
-        # later steps derive from the stored table
-        setattr(shop, name, read_dataset(spark, path, table.schema))
+    store_cleaned(shop, output_root)
     report = JobReport()
     report.rejected_orders = write_dataset(
         cleaning.rejected_orders(shop.raw_orders), dataset_path(output_root, REJECTED_ORDERS)

@@ -124,3 +124,19 @@ def run_refund_alerts(spark: SparkSession, root: str, out: str) -> DataFrame:
 def stream_refund_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts on landed returns whose refund is above their order's net amount."""
     return run_refund_alerts(spark, root, work_dir(spark, "stream-refund-alerts"))
+
+
+def run_late_return_alerts(
+    spark: SparkSession, root: str, out: str, files_per_batch: int = landing.FILES_PER_BATCH
+) -> DataFrame:
+    returns = run_cleaning(spark, root, out, RETURNS, files_per_batch)
+    latest = current.latest_orders(load(spark, root, ORDERS.name))
+    alerts = sr.late_return_alerts(landing.cleaned_stream(spark, returns.cleaned, RETURNS), latest)
+    target = f"{out}/late_returns/alerts"
+    _await(sr.start_append_query(alerts, target, f"{out}/late_returns/_checkpoint", "late_returns"))
+    return spark.read.schema(sr.LATE_RETURN_SCHEMA).parquet(target)
+
+
+def stream_late_return_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts on returns that land more than 90 days after their order's date."""
+    return run_late_return_alerts(spark, root, work_dir(spark, "stream-late-returns"))

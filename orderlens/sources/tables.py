@@ -9,8 +9,10 @@ the read unless Spark can widen it.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.schemas import TABLES, TableSpec
 
@@ -28,12 +30,18 @@ def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
 def read_csv_table(spark: SparkSession, path: str, spec: TableSpec, with_landed_at: bool = False) -> DataFrame:
     """Read a headed CSV export under the declared schema.
 
-    Columns bind by position; an empty field or a value that does not fit
-    the declared type becomes NULL (Spark's permissive mode). Exports carry
-    no arrival time unless ``with_landed_at`` is set.
+    A field in double quotes may hold commas, line breaks and doubled quotes;
+    a backslash is an ordinary character. Surrounding spaces stay. An empty field,
+    quoted or not, and a value that does not fit the declared type become NULL,
+    and the row stays. A header that names other columns, or in another order,
+    fails the read. Exports carry no arrival time unless ``with_landed_at`` is set.
+
+    Since a record can span lines, each file is read by one task. ``path`` may be
+    a folder; export large tables as many files.
     """
     schema = spec.schema if with_landed_at else spec.content_schema
-    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    options = {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"', "mode": "PERMISSIVE"}
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 def load(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
@@ -51,3 +59,9 @@ def stream_path(path: str) -> str:
     if os.path.isdir(path) or any(ch in path for ch in "*?["):
         return path
     return f"{path[:-1]}[{path[-1]}]"
+
+
+def stack_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """All rows of several tables in one, after ``table_name``; columns that a table lacks are NULL."""
+    named = [df.select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.functions.dates import epoch_seconds
+from orderlens.functions.dates import epoch_seconds, utc_day
 from orderlens.functions.money import MONEY, money, net_amount
 from orderlens.schemas import LANDED_AT
 from orderlens.streaming.landing import BATCH_ARRIVAL
@@ -230,3 +230,20 @@ REFUND_ALERT_SCHEMA = T.StructType(
         T.StructField(LANDED_AT, T.TimestampType()),
     ]
 )
+
+
+# Returns that land late
+
+# Returns that land more than this many days after their order's date raise an alert.
+LATE_RETURN_DAYS = 90
+
+
+def late_return_alerts(cleaned_returns: DataFrame, latest_orders: DataFrame) -> DataFrame:
+    """Returns, as they land, that arrive over ``LATE_RETURN_DAYS`` days after their order's date; a stream-static join."""
+    days = latest_orders.where(F.col("order_date").isNotNull()).select(F.col("order_id").alias("_oid"), F.col("order_date").alias("_day"))
+    late = F.datediff(utc_day(LANDED_AT), "_day")
+    joined = cleaned_returns.join(days, F.col("order_id") == F.col("_oid")).where(late > LATE_RETURN_DAYS)
+    return joined.select("return_id", "order_id", F.col("_day").alias("order_date"), LANDED_AT, late.alias("days_after_order"))
+
+
+LATE_RETURN_SCHEMA = "return_id string, order_id string, order_date date, landed_at timestamp, days_after_order int"

@@ -3,20 +3,52 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
+
+import pytest
 
 from orderlens.plans import job
-from orderlens.schemas import TABLES
-from orderlens.sources.tables import load
+from orderlens.schemas import RETURNS, TABLES
+from orderlens.sources.tables import load, read_csv_table
 from tests.conftest import data_root
 
 
-def test_csv_exports_give_the_same_counts(spark, scratch):
-    root = os.path.join(data_root(), "sf0.001")
+def test_csv_exports_give_the_same_tables(spark, scratch):
+    root = os.path.join(data_root(), "odd")
     exports = os.path.join(scratch, "exports")
+    options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     for name, spec in TABLES.items():
         raw = load(spark, root, name).select(*spec.content_columns)
-        raw.write.option("header", True).csv(os.path.join(exports, f"{name}.csv"))
+        raw.write.options(**options).csv(os.path.join(exports, f"{name}.csv"))
+        # An empty text and NULL are both an empty field.
+        wanted = Counter(tuple(None if v == "" else v for v in r) for r in raw.collect())
+        assert Counter(map(tuple, load(spark, exports, name, "csv").collect())) == wanted
     from_parquet = job.run_job(spark, root, os.path.join(scratch, "a"))
     from_csv = job.run_job(spark, exports, os.path.join(scratch, "b"), fmt="csv")
     assert from_csv.published == from_parquet.published
     assert all(from_parquet.published.values())
+
+
+def test_csv_text_comes_back_unchanged(spark, scratch):
+    # Reasons made up for the test; each is one record of a file in standard quoting.
+    reasons = ['says "no"', "a,b", "back\\slash", 'ends in \\"', "two\nlines", "two\r\nlines", " spaces ", "größer", '"', "tab\there"]
+    lines = ["return_id,order_id,return_date,reason,refund_amount"]
+    lines += [f'R{i},O{i},2024-01-01,"{r.replace(chr(34), chr(34) * 2)}",{i}.5' for i, r in enumerate(reasons)]
+    lines += ['R,O,,"",not a number', "R,O,x,plain,"]
+    path = os.path.join(scratch, "order_returns.csv")
+    with open(path, "w", newline="") as f:
+        f.write("\n".join(lines) + "\n")
+    rows = read_csv_table(spark, path, RETURNS)
+    assert rows.count() == len(reasons) + 2
+    assert rows.select("reason").count() == len(reasons) + 2
+    found = sorted(map(tuple, rows.collect()), key=str)
+    wanted = [(f"R{i}", f"O{i}", "2024-01-01", r, i + 0.5) for i, r in enumerate(reasons)]
+    assert found == sorted([*wanted, ("R", "O", None, None, None), ("R", "O", "x", "plain", None)], key=str)
+
+
+def test_csv_with_other_columns_fails(spark, scratch):
+    path = os.path.join(scratch, "order_returns.csv")
+    with open(path, "w") as f:
+        f.write("order_id,return_id,return_date,reason,refund_amount\nO,R,,,\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv_table(spark, path, RETURNS).collect()

@@ -93,3 +93,13 @@ def test_a_file_that_lands_last_counts_in_its_hours(spark, scratch, source_root)
     land_in_files(spark, source_root, landing_root, "order_items", 0, 1)
     result = streams.run_hourly_landing_counts(spark, landing_root, out)
     assert_same(result, landing_root, (SQL_DIR / "stream_hourly_landing_counts.sql").read_text())
+
+
+def test_late_returns_are_alerted_once_across_restarts(spark, scratch, source_root):
+    landing_root, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    land_in_files(spark, source_root, landing_root, "shop_orders", 0, N_FILES - 1)
+    land_in_files(spark, source_root, landing_root, "order_returns", 0, 2)
+    streams.run_late_return_alerts(spark, landing_root, out)
+    land_in_files(spark, source_root, landing_root, "order_returns", 3, N_FILES - 1)
+    result = streams.run_late_return_alerts(spark, landing_root, out)
+    assert_same(result, landing_root, (SQL_DIR / "stream_late_return_alerts.sql").read_text())
