@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -48,11 +49,20 @@ OUTSIDE_WORDS = frozenset(
 )
 ARTICLE = frozenset(("article", "main"))
 
-_UNREAD = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title)\b.*?(?:</\1\s*>|\Z)", re.DOTALL | re.IGNORECASE
+# Words before them that tell of a layout with or without such a part, as in "with-sidebar".
+LAYOUT_WORDS = frozenset("has no with without".split())
+# Words that always tell of reader comments, which may be articles of their own.
+COMMENT_WORDS = frozenset("comment comments disqus".split())
+# Elements whose content is no markup.
+UNREAD = frozenset("noscript script style template textarea title".split())
+
+# A quote only opens a value right after "=". No part gives back what it has read, so reading time grows with the length.
+_ATTRIBUTE = r"""[\s/]*+([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>"'][^\s>]*+)))?+"""
+_ATTRIBUTES = re.compile(_ATTRIBUTE)
+# A comment, a tag (slash, name, attributes) or another declaration. What is not closed runs to the end of the page.
+_TAG = re.compile(
+    r"<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:" + re.sub(r"\((?![?])", "(?:", _ATTRIBUTE) + r")*+)([\s/]*+)(?:>|\Z)|[!?/][^>]*+(?:>|\Z))", re.DOTALL
 )
-_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""")
-_MARKS = re.compile(r"""\b(class|id|role|hidden|style)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
 _NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
@@ -89,64 +99,88 @@ class Page:
         return "\n".join(b for b, d in zip(self.blocks, drop) if not d)
 
 
-def _is_outside(tag: str, marks: str, in_article: bool) -> bool:
+def _names_outside(value: str) -> set[str]:
+    """The words of a class or id that tell a part without main text."""
+    found = set()
+    for name in value.split():
+        words = re.split(r"[^a-z]+", name)
+        if LAYOUT_WORDS.isdisjoint(words):
+            found |= OUTSIDE_WORDS.intersection(words)
+    return found
+
+
+def _outside(tag: str, attributes: str, in_article: bool) -> int:
+    """2 if an element never holds main text, 1 if only a word in its class or id says so, else 0."""
     if tag in OUTSIDE or tag == "header" and not in_article:
-        return True
-    for name, *values in _MARKS.findall(marks) if marks else ():
-        name, value = name.lower(), "".join(values).lower()
-        if name == "hidden" or name == "role" and value in OUTSIDE_ROLES or name == "style" and _NOT_SHOWN.search(value):
-            return True
-        if name in ("class", "id") and tag not in ("html", "body", *ARTICLE) and not OUTSIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", value)):
-            return True
-    return False
+        return 2
+    level = 0
+    for name, *values in _ATTRIBUTES.findall(attributes):
+        name, value = name.lower(), html.unescape("".join(values)).lower()
+        if name == "hidden" or name == "role" and value.strip() in OUTSIDE_ROLES or name == "style" and _NOT_SHOWN.search(value):
+            return 2
+        if name in ("class", "id") and tag not in ("html", "body", *ARTICLE) and (words := _names_outside(value)):
+            level = max(level, 1 if COMMENT_WORDS.isdisjoint(words) and not in_article else 2)
+    return level
 
 
 def read_page(source: str | None) -> Page:
-    """Read HTML, also when elements are not closed; an empty or null page has no blocks."""
+    """Read HTML, also when elements are not closed; an empty or null page has no blocks.
+
+    A word in a class or id never empties a page: if all text is outside by such
+    words, the marked article below them counts.
+    """
     page = Page()
-    source = _UNREAD.sub(" ", source or "")
-    # Open elements: tag, first block, whether outside of the main text, whether inside the article.
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    source = source or ""
+    # Open elements: tag, first block, how surely outside of the main text, whether inside the article.
+    stack: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]
+    opened: Counter[str] = Counter()
     pending: list[str] = []
+    levels: list[int] = []
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(pending)).split())
         pending.clear()
         if text:
             page.blocks.append(text)
-            page.outside.append(stack[-1][2])
+            levels.append(stack[-1][2])
             page.article.append(stack[-1][3])
 
     def close(depth: int) -> None:
-        for _, first, _, _ in stack[depth:]:
+        for tag, first, _, _ in stack[depth:]:
+            opened[tag] -= 1
             if len(page.blocks) > first:
                 page.subtrees.add((first, len(page.blocks)))
         del stack[depth:]
 
     at = 0
-    for m in _TAG.finditer(source):
-        if m.start() > at:
-            pending.append(source[at : m.start()])
+    while m := _TAG.search(source, at):
+        pending.append(source[at : m.start()])
         at = m.end()
         tag = (m[2] or "").lower()
-        if tag == "br":
+        if tag in UNREAD and not m[1]:
+            end = re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE).search(source, at)
+            at = end.end() if end else len(source)
+        if tag == "br" or tag in UNREAD or m[0].startswith("<!--"):
             pending.append(" ")
         if tag not in BLOCKS and tag not in OUTSIDE:
             continue
         end_block()
         if m[1]:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-            if depth:
-                close(depth)
+            if opened[tag]:
+                close(next(k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag))
             continue
         if stack[-1][0] == "p" or tag == stack[-1][0] in ("li", "dt", "dd", "tr", "td", "th"):
             close(len(stack) - 1)
-        if tag != "hr" and not m[3].endswith("/"):
-            _, _, outside, article = stack[-1]
-            stack.append((tag, len(page.blocks), outside or _is_outside(tag, m[3], article), article or tag in ARTICLE))
+        if tag != "hr" and not m[4].endswith("/"):
+            _, _, level, article = stack[-1]
+            opened[tag] += 1
+            stack.append((tag, len(page.blocks), max(level, _outside(tag, m[3], article)), article or tag in ARTICLE))
     pending.append(source[at:])
     end_block()
     close(1)
+    page.outside = [level > 0 for level in levels]
+    if all(page.outside):
+        page.outside = [level > 1 or not article for level, article in zip(levels, page.article)]
     return page
 
 

@@ -171,29 +171,35 @@ def set_index(documents: DataFrame, order: Order) -> DataFrame:
     return map_slices(documents.select("doc_id", "text"), fields, make)
 
 
+class Marks:
+    """A set of whole numbers in a bitmap of fixed size. It holds all that were put in, and a few others."""
+
+    def __init__(self, numbers: DataFrame) -> None:
+        """``numbers`` has one column; null counts as 0."""
+        bit = F.pmod(F.coalesce(numbers.columns[0], F.lit(0)), F.lit(PARTNER_BITS))
+        marks = numbers.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+        self.bits = np.zeros((PARTNER_BITS // 32768 + 2, 4096), np.uint8)
+        for row in marks.collect():
+            self.bits[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
+
+    def __contains__(self, value: int | None) -> bool:
+        # Spark's buckets begin with 1, except that bit 0 is in bucket 0
+        place = (value or 0) % PARTNER_BITS
+        bucket, position = (1 + (place - 1) // 32768, (place - 1) % 32768) if place else (0, 0)
+        return bool(self.bits[bucket, position >> 3] >> (position & 7) & 1)
+
+
 def sets_with_partners(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     """One row (node, shingles) per set whose node is in ``nodes``, and per few others.
 
-    A bitmap of fixed size tells the tasks which sets to keep, so texts are read
-    once more but never shuffled. When it fills up, more sets are kept in vain.
+    A bitmap tells the tasks which sets to keep, so texts are read once more but
+    never shuffled. When it fills up, more sets are kept in vain.
     """
-    bit = F.pmod("node", F.lit(PARTNER_BITS))
-    marks = nodes.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    size = PARTNER_BITS // 32768 + 2
-    bitmap = np.zeros((size, 4096), np.uint8)
-    for row in marks.collect():
-        bitmap[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
-    # Spark's buckets begin with 1, except that bit 0 is in bucket 0
-    shared = documents.sparkSession.sparkContext.broadcast(bitmap)
-
-    def wanted(value: int) -> bool:
-        place = value % PARTNER_BITS
-        bucket, position = (1 + (place - 1) // 32768, (place - 1) % 32768) if place else (0, 0)
-        return bool(shared.value[bucket, position >> 3] >> (position & 7) & 1)
+    shared = documents.sparkSession.sparkContext.broadcast(Marks(nodes))
 
     def make(part: pa.RecordBatch) -> dict:
         found = {node(s): s for s in shingle_sets(part["text"], WORDS)}
-        found = {k: s for k, s in found.items() if wanted(k)}
+        found = {k: s for k, s in found.items() if k in shared.value}
         return {"node": list(found), "shingles": pa.array([s.tobytes() for s in found.values()], pa.binary())}
 
     return map_slices(documents.select("text"), {"node": "long", "shingles": "binary"}, make).groupBy("node").agg(F.first("shingles").alias("shingles"))
@@ -277,14 +283,43 @@ def linked_sets(documents: DataFrame, sizes: DataFrame) -> DataFrame:
     return components.toDF("node", "component")
 
 
-def with_nodes(documents: DataFrame) -> DataFrame:
-    """The documents with a further column ``node``, the digest of their shingle set."""
+def with_nodes(documents: DataFrame, name: str) -> DataFrame:
+    """The documents with a further column ``name``, the digest of their shingle set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            yield part.append_column("node", pa.array([node(s) for s in shingle_sets(part["text"], WORDS)], pa.int64()))
+            yield part.append_column(name, pa.array([node(s) for s in shingle_sets(part["text"], WORDS)], pa.int64()))
+
+    return documents.mapInArrow(run, StructType([*documents.schema.fields, StructField(name, LongType())]))
 
-    return documents.mapInArrow(run, StructType([*documents.schema.fields, StructField("node", LongType())]))
+
+def keep_one_each(documents: DataFrame) -> DataFrame:
+    """One document of each group of similar ones: the one with the smallest id. All columns are kept.
+
+    Documents without words are in no group and stay, and so do those without
+    id. Rows that repeat both id and text become one. Where different texts
+    share an id, each is judged by its own group.
+
+    Only ids and digests are shuffled to find what goes. A bitmap of ids then parts
+    the documents: most are surely kept and stay where they are. The others, with
+    few kept ones among them, meet the list of what goes in a join.
+    """
+    ids = similar_sets(documents).groupBy("doc_id", "node").agg(F.count("*").alias("n"), F.min("component_id").alias("component_id"))
+    ids = cut_lineage(ids.where("n > 1 OR doc_id != component_id"))
+    shared = documents.sparkSession.sparkContext.broadcast(Marks(ids.select("doc_id")))
+
+    def part(marked: bool) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array([(i in shared.value) == marked for i in batch["doc_id"].to_pylist()], pa.bool_()))
+
+        return documents.mapInArrow(run, documents.schema)
+
+    # A name that no column has, since it is longer than all of them.
+    digest = "node" + "_" * max(map(len, documents.columns))
+    others = ids.where("doc_id != component_id").select("doc_id", F.col("node").alias(digest))
+    doubtful = with_nodes(part(True), digest).join(others, ["doc_id", digest], "left_anti").dropDuplicates(["doc_id", "text"])
+    return part(False).union(doubtful.select(documents.columns))
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:

@@ -90,11 +90,24 @@ def test_similar_documents_equal_brute_force(spark):
 def test_texts_that_share_an_id_are_judged_apart(spark):
     copied, single = " ".join(f"word{k}" for k in range(40)), " ".join(f"other{k}" for k in range(40))
     docs = spark.createDataFrame([(1, copied), (2, copied + " more"), (2, single), (3, copied)], "doc_id long, text string")
-    kept = corpus_pipeline.drop_similar(spark, docs, "")
+    kept = shingle_join.keep_one_each(docs)
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect())) == [(1, copied), (2, single)]
 
 
+def test_one_of_each_group_stays(spark):
+    texts = {i: " ".join(f"t{i}w{k}" for k in range(30)) for i in range(40)}
+    rows = [(i, t, "x") for i, t in texts.items()]
+    rows += [(100 + i, texts[i].upper(), "x") for i in range(20)] + [(200 + i, texts[i] + " end", "x") for i in range(10)]
+    # Repeated rows, rows without words or without id.
+    rows += [rows[0], rows[30], (None, texts[0], "y"), (None, None, "y"), (None, None, "y"), (300, "", None), (301, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, node string")
+    kept = sorted(map(tuple, shingle_join.keep_one_each(docs).collect()), key=str)
+    wanted = [(i, t, "x") for i, t in texts.items()] + [(None, texts[0], "y"), (None, None, "y"), (300, "", None), (301, "", None)]
+    assert kept == sorted(wanted, key=str)
+    assert shingle_join.keep_one_each(docs.limit(0)).count() == 0
+
+
 def test_tool_calls(spark):
     events = [
         (1, 5, "call", "b", "a", "find", '{"n": "x"}'),

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import string
+import time
 import zlib
 
 import numpy as np
@@ -169,12 +170,60 @@ def test_filters_match_whole_network():
         ("<p>a<p>b &copy;\n c<div class='side-bar sidebar'>x</div><ul><li>1<li>2</ul>", "a\nb © c\n1\n2"),
         ("<nav>n</nav><article><header><h1>T</h1></header><p>x<br>y<script>if (a</p>)</script></article><p>z</p>", "T\nx y"),
         ("<p>unclosed <b>bold<!-- never ends", "unclosed bold"),
+        # Words in values, longer names and layout classes tell nothing of the text below.
+        ('<div title="the hidden valley">text</div>', "text"),
+        ('<div aria-hidden="false">text</div>', "text"),
+        ('<div data-id="menu">text</div>', "text"),
+        ('<div class="layout with-sidebar"><nav>n</nav><article>text</article></div>', "text"),
+        ('<div class="page sidebar"><article>text<div class="ads">x</div></article></div>', "text"),
+        ('<div class="sidebar"><article>x</article></div><p>text</p>', "text"),
+        ('<div class="comments"><article>x</article></div>', ""),
+        # Odd tags and quotes.
+        ("<title-card>text</title-card> more", "text more"),
+        ('<p title="a"b">text</p>', "text"),
+        ("<p title=it's>text</p>", "text"),
+        ('<p title="<script>">text</p>', "text"),
+        ('text<p class="cut', "text"),
+        ("a < b", "a < b"),
     ],
 )
 def test_read_page(source, text):
     assert pages.read_page(source).text(set()) == text
 
 
+@pytest.mark.parametrize("part", ["<p", "<p <p ", "<div>", '<a title="', "<a b='c\" ", "<!x", "<script ", "</p>"])
+def test_a_megabyte_of_unclosed_tags_is_read_quickly(part):
+    begun = time.perf_counter()
+    pages.read_page("<div>" * 20_000 + part * (1_000_000 // len(part)))
+    assert time.perf_counter() - begun < 10
+
+
+def brute_force_texts(rows: list[tuple[int, str, str]]) -> dict[int, str]:
+    """Texts of pages made of <div> elements of one paragraph: those on at least 10 and a fifth of a host's distinct pages go."""
+    parts = {i: re.findall("<div><p>(.*?)</p></div>", source) for i, _, source in rows}
+    hosts = {}
+    for i, url, _ in rows:
+        hosts.setdefault(url.split("/")[2].lower(), {})[tuple(parts[i])] = None
+    texts = {}
+    for i, url, _ in rows:
+        distinct = hosts[url.split("/")[2].lower()]
+        often = {p for p in parts[i] if (n := sum(p in page for page in distinct)) >= 10 and n >= 0.2 * len(distinct)}
+        texts[i] = "\n".join(p for p in parts[i] if p not in often)
+    return texts
+
+
+def test_templates_equal_brute_force(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(400):
+        chosen = [f"part {rng.randrange(rng.choice([4, 60, 4000]))}" for _ in range(rng.randint(1, 6))]
+        source = "".join(f"<div><p>{p}</p></div>" for p in chosen)
+        rows += [(i, f"https://{rng.choice(['a', 'b', 'B', 'c'])}.example/{i}", source)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in pages.extract(table).collect()} == brute_force_texts(rows)
+    assert pages.extract(table.limit(0)).count() == 0
+
+
 def test_site_templates_go(spark):
     repeated = "<div><p>Read all our other stories</p><p>and more</p></div>"
     rows = [(i, f"https://a.example/{i}", f"<p>story {i}</p>{repeated}") for i in range(12)]
