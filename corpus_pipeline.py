@@ -25,15 +25,8 @@ def drop_unclear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of similar ones: the one with the smallest id.
-
-    Documents without words are in no group and stay, and so do those without
-    id. Rows that repeat both id and text become one. Where different texts
-    share an id, each is judged by its own group.
-    """
-    groups = shingle_join.similar_sets(docs)
-    others = groups.where("doc_id != component_id").select("doc_id", "node").distinct()
-    return shingle_join.with_nodes(docs).join(others, ["doc_id", "node"], "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    """Keep one document of each group of similar ones."""
+    return shingle_join.keep_one_each(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
