@@ -16,6 +16,7 @@ length and a digest per remainder, not the text.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from functools import cache
 
@@ -117,11 +118,38 @@ def load(name: str) -> Tokenizer:
 def token_ids(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts end to end, and n + 1 bounds; a null text counts as empty.
 
+    Texts that hold the name of a special token, which becomes that token, are
+    encoded whole. All others go by words.
+    """
+    texts = pc.fill_null(texts, "")
+    special = pc.match_substring_regex(texts, _special_names(tokenizer)).to_numpy(zero_copy_only=False)
+    ids, at = _word_ids(tokenizer, pc.if_else(pa.array(~special), texts, ""))
+    if not special.any():
+        return ids, at
+    tokenizer.encode_special_tokens = False
+    whole = tokenizer.encode_batch_fast(texts.filter(pa.array(special)).to_pylist(), add_special_tokens=False)
+    tokenizer.encode_special_tokens = True
+    at = np.append(at, at[-1] + np.cumsum([len(x) for x in whole]))
+    index = np.arange(len(texts))
+    index[special] = len(texts) + np.arange(len(whole))
+    return gather(np.concatenate([ids, _flat(whole)]), at, index)
+
+
+@cache
+def _special_names(tokenizer: Tokenizer) -> str:
+    """A pattern of the names of all special tokens."""
+    names = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+    return "|".join(names) or r"[^\s\S]"
+
+
+def _word_ids(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts without special tokens end to end, and n + 1 bounds.
+
     The tokenizer lower-cases, drops white space and splits letters from marks,
     so texts are cut at spaces, distinct words before a closing mark, and what
     is then distinct is encoded once.
     """
-    words, at = _distinct(pc.split_pattern(pc.fill_null(texts, ""), " "))
+    words, at = _distinct(pc.split_pattern(texts, " "))
     apart = pc.replace_substring_regex(pc.ascii_lower(words.dictionary), r"([a-z])([.,!?])", r"\1 \2")
     stems, word_at = _distinct(pc.split_pattern(apart, " "))
     ids, stem_at = gather(*_stem_ids(tokenizer, stems.dictionary), stems.indices.to_numpy())

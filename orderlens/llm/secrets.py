@@ -143,8 +143,14 @@ def limits(documents: DataFrame, false_share: float = FALSE_SHARE) -> list[int]:
 def all_spans(text: str, limit: list[int]) -> list[Span]:
     """Finds of the patterns, and random-looking strings outside them, ordered by start and kind."""
     spans = fixed_spans(text)
+    # Both are read in order of their starts, so each pattern find is looked at once.
+    starts = sorted((a, b) for _, a, b in spans)
+    at = reach = 0
     for m in STRING.finditer(text):
-        if PLAIN_WORD.fullmatch(m[0]) or any(a < m.end() and m.start() < b for _, a, b in spans):
+        while at < len(starts) and starts[at][0] < m.end():
+            reach = max(reach, starts[at][1])
+            at += 1
+        if reach > m.start() or PLAIN_WORD.fullmatch(m[0]):
             continue
         band, place = _place(m[0])
         if place < limit[band]:

@@ -46,7 +46,8 @@ def test_byte_bpe_equals_tiktoken(spark):
 
 
 def test_packing_places_every_id_once(spark):
-    texts = ODD + ["some words, and More. " * k for k in range(1, 300)]
+    texts = ODD + ["<|endoftext|>", "two <|endoftext|>words", "<|ENDOFTEXT|> a", "<|startoftext|>." * 3]
+    texts += ["some words, and More. " * k for k in range(1, 300)]
     rows = packing.pack_documents(table(spark, texts), WORDS).collect()
     plain = Tokenizer.from_file(WORDS)
     by_doc, by_sequence = {}, {}
@@ -100,6 +101,20 @@ def test_secret_patterns_and_random_strings(spark):
     assert secrets.scan(docs.limit(0), secrets.limits(docs.limit(0))).count() == 0
 
 
+def test_random_strings_outside_the_patterns():
+    rng = random.Random(3)
+    limit = [secrets.BINS] * secrets.BANDS
+    # Made-up pieces that hold pattern finds, random strings and both at once.
+    pieces = [" ", "secret=", "AKIA", "token: "]
+    for _ in range(200):
+        pieces[4:] = ["".join(rng.choices(alphabet, k=rng.randint(10, 40))) for alphabet in ("0123456789abcdef", string.ascii_letters + string.digits)]
+        text = "".join(rng.choices(pieces, k=12))
+        fixed = secrets.fixed_spans(text)
+        alone = [("random", *m.span()) for m in secrets.STRING.finditer(text) if not secrets.PLAIN_WORD.fullmatch(m[0])]
+        alone = [r for r in alone if not any(a < r[2] and r[1] < b for _, a, b in fixed)]
+        assert secrets.all_spans(text, limit) == secrets.in_order(fixed + alone)
+
+
 def test_random_strings_in_a_small_corpus(spark):
     rng = random.Random(9)
     # made-up keys
