@@ -283,16 +283,6 @@ def linked_sets(documents: DataFrame, sizes: DataFrame) -> DataFrame:
     return components.toDF("node", "component")
 
 
-def with_nodes(documents: DataFrame, name: str) -> DataFrame:
-    """The documents with a further column ``name``, the digest of their shingle set."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            yield part.append_column(name, pa.array([node(s) for s in shingle_sets(part["text"], WORDS)], pa.int64()))
-
-    return documents.mapInArrow(run, StructType([*documents.schema.fields, StructField(name, LongType())]))
-
-
 def keep_one_each(documents: DataFrame) -> DataFrame:
     """One document of each group of similar ones: the one with the smallest id. All columns are kept.
 
@@ -308,18 +298,23 @@ def keep_one_each(documents: DataFrame) -> DataFrame:
     ids = cut_lineage(ids.where("n > 1 OR doc_id != component_id"))
     shared = documents.sparkSession.sparkContext.broadcast(Marks(ids.select("doc_id")))
 
-    def part(marked: bool) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(pa.array([(i in shared.value) == marked for i in batch["doc_id"].to_pylist()], pa.bool_()))
-
-        return documents.mapInArrow(run, documents.schema)
-
     # A name that no column has, since it is longer than all of them.
     digest = "node" + "_" * max(map(len, documents.columns))
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            yield part.filter(pa.array([i not in shared.value for i in part["doc_id"].to_pylist()], pa.bool_()))
+
+    def doubtful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            part = part.filter(pa.array([i in shared.value for i in part["doc_id"].to_pylist()], pa.bool_()))
+            if part.num_rows:
+                yield part.append_column(digest, pa.array([node(s) for s in shingle_sets(part["text"], WORDS)], pa.int64()))
+
     others = ids.where("doc_id != component_id").select("doc_id", F.col("node").alias(digest))
-    doubtful = with_nodes(part(True), digest).join(others, ["doc_id", digest], "left_anti").dropDuplicates(["doc_id", "text"])
-    return part(False).union(doubtful.select(documents.columns))
+    judged = documents.mapInArrow(doubtful, StructType([*documents.schema.fields, StructField(digest, LongType())]))
+    judged = judged.join(others, ["doc_id", digest], "left_anti").dropDuplicates(["doc_id", "text"])
+    return documents.mapInArrow(kept, documents.schema).union(judged.select(documents.columns))
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
