@@ -7,8 +7,9 @@ window is kept (max pooling), and a softmax layer turns the responses into
 language probabilities. A document's probabilities are the mean over its
 windows, weighted by their length.
 
-The network is trained in numpy on windows of at most ``SAMPLE_ROWS``
-labelled documents; prediction covers every window of every text.
+The network is trained in numpy on up to ``WINDOWS_PER_TEXT`` windows of each of at
+most ``SAMPLE_ROWS`` labelled documents, and only these windows reach the driver;
+prediction covers every window of every text.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from orderlens.llm.labelled import held_out, sample
 from orderlens.llm.texts import map_slices, slices, utf8
 
 SAMPLE_ROWS = 4_000
+WINDOWS_PER_TEXT = 4
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 10
@@ -103,8 +105,17 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def fit(texts: pa.Array, labels: list[str], per_text: int = 4, epochs: int = 6, batch: int = 64, rate: float = 0.004) -> ByteNetwork:
-    """Train by Adam on up to ``per_text`` windows of each text, spread evenly over it."""
+def spread_windows(texts: pa.Array, per_text: int = WINDOWS_PER_TEXT) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``per_text`` windows of each text, spread evenly over it, and the text each belongs to."""
+    rows, owner, _ = windows(texts)
+    nth = np.arange(len(owner)) - np.searchsorted(owner, owner)
+    step = np.maximum(np.bincount(owner, minlength=len(texts)) // per_text, 1)[owner]
+    chosen = (nth % step == 0) & (nth // step < per_text)
+    return rows[chosen], owner[chosen]
+
+
+def fit(rows: np.ndarray, labels: np.ndarray, epochs: int = 6, batch: int = 64, rate: float = 0.004) -> ByteNetwork:
+    """Train by Adam on windows of texts and the language of each."""
     languages = sorted(set(labels))
     rng = np.random.default_rng(5)
     span, n_filters = max(WIDTHS), FILTERS * len(WIDTHS)
@@ -119,11 +130,7 @@ def fit(texts: pa.Array, labels: list[str], per_text: int = 4, epochs: int = 6,
     )
     if not languages:
         return net
-    rows, owner, _ = windows(texts)
-    nth = np.arange(len(owner)) - np.searchsorted(owner, owner)
-    step = np.maximum(np.bincount(owner, minlength=len(texts)) // per_text, 1)[owner]
-    chosen = (nth % step == 0) & (nth // step < per_text)
-    rows, y = rows[chosen], np.searchsorted(languages, np.array(labels, object))[owner[chosen]]
+    y = np.searchsorted(languages, labels)
     weights = [net.vectors, net.filters, net.offsets, net.output, net.bias]
     first, second, t = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
     for _ in range(epochs):
@@ -160,9 +167,15 @@ def train(documents: DataFrame, rows: int = SAMPLE_ROWS) -> ByteNetwork:
     """Fit on at most ``rows`` documents with a language label, outside the held-out fifth."""
     labelled = documents.select("doc_id", "text", "lang").where("text is not null and lang is not null").where(~held_out())
     chosen = sample(labelled.select("doc_id"), "doc_id", rows)
-    found = labelled.join(chosen.distinct(), "doc_id", "left_semi").select("text", "lang").limit(2 * rows).toArrow()
-    texts = pa.concat_arrays(found["text"].chunks) if found.num_rows else pa.array([], pa.string())
-    return fit(texts, found["lang"].to_pylist())
+    texts = labelled.join(chosen.distinct(), "doc_id", "left_semi").select("text", "lang")
+
+    def make(part: pa.RecordBatch) -> dict:
+        found, owner = spread_windows(part["text"])
+        return {"lang": part["lang"].take(pa.array(owner)), "bytes": pa.array([row.tobytes() for row in found], pa.binary())}
+
+    found = map_slices(texts, {"lang": "string", "bytes": "binary"}, make).limit(2 * rows * WINDOWS_PER_TEXT).toArrow()
+    data = np.frombuffer(b"".join(found["bytes"].to_pylist()), np.uint8)
+    return fit(data.reshape(-1, WINDOW), np.array(found["lang"].to_pylist(), object))
 
 
 def identify(documents: DataFrame, net: ByteNetwork) -> DataFrame:

@@ -8,8 +8,9 @@ the product of their low-rank vectors. By the sum-of-squares identity the sum
 over all pairs is (|sum of v x|^2 - sum of |v x|^2) / 2, which takes time in
 proportion to the document's length.
 
-The model is fitted on a sample of at most ``SAMPLE_ROWS`` labelled documents;
-every document is scored from its whole text.
+The model is fitted on a sample of at most ``SAMPLE_ROWS`` labelled documents,
+which reach the driver as vectors of at most ``WORD_BUCKETS`` entries each, never
+as texts; every document is scored from its whole text.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,12 +74,33 @@ def describe(texts: pa.Array) -> Vectors:
     return Vectors(bounds, keys % WORD_BUCKETS, (values / norms[keys // WORD_BUCKETS]), stats)
 
 
-def joined(parts: list[Vectors]) -> Vectors:
-    """The vectors of several groups of texts as one."""
-    sizes = np.concatenate([np.zeros(1, np.int64), *(np.diff(p.bounds) for p in parts)])
-    stats = np.concatenate([np.zeros((0, N_STATS)), *(p.stats for p in parts)])
-    buckets = np.concatenate([np.zeros(0, np.int32), *(p.buckets.astype(np.int32) for p in parts)])
-    return Vectors(np.cumsum(sizes), buckets, np.concatenate([np.zeros(0), *(p.values for p in parts)]), stats)
+def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+
+
+def described(documents: DataFrame) -> DataFrame:
+    """The features of each document beside its label ``quality``, as lists."""
+
+    def make(part: pa.RecordBatch) -> dict:
+        x = describe(part["text"])
+        stats = _lists(x.stats.ravel(), np.arange(part.num_rows + 1) * N_STATS)
+        return {
+            "quality": part["quality"].cast(pa.float64()),
+            "buckets": _lists(x.buckets.astype(np.int32), x.bounds),
+            "values": _lists(x.values.astype(np.float32), x.bounds),
+            "stats": stats,
+        }
+
+    fields = {"quality": "double", "buckets": "array<int>", "values": "array<float>", "stats": "array<double>"}
+    return map_slices(documents.select("text", "quality"), fields, make)
+
+
+def gathered(rows: pa.Table) -> Vectors:
+    """The vectors held by rows of ``described``."""
+    sizes = pc.list_value_length(rows["buckets"]).to_numpy()
+    bounds = np.concatenate([np.zeros(1, np.int64), np.cumsum(sizes, dtype=np.int64)])
+    buckets, values, stats = (pc.list_flatten(rows[c]).to_numpy() for c in ("buckets", "values", "stats"))
+    return Vectors(bounds, buckets, values, stats.reshape(-1, N_STATS))
 
 
 def _sums(rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -163,14 +186,13 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> F
 
     Labels that are null or belong to no document are ignored; a document
     labelled more than once takes the lower label. The sample of ids is bounded
-    by ``rows``, so it can be broadcast and its texts fit in the driver.
+    by ``rows``, so it can be broadcast.
     """
     marks = labels.where("doc_id is not null and quality is not null").where(~held_out())
     chosen = sample(marks.groupBy("doc_id").agg(F.min("quality").alias("quality")), "doc_id", rows)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    found = texts.select("text", "quality").limit(2 * rows).toArrow()
-    x = joined([describe(part["text"]) for part in slices(iter(found.to_batches()), "text")])
-    return fit(x, found["quality"].to_numpy().astype(float))
+    found = described(texts).limit(2 * rows).toArrow()
+    return fit(gathered(found), found["quality"].to_numpy())
 
 
 def score_documents(documents: DataFrame, model: FactorisationMachine) -> DataFrame:

@@ -20,8 +20,10 @@ ARROW_TYPES = {
     "boolean": pa.bool_(),
     "string": pa.string(),
     "binary": pa.binary(),
+    "array<int>": pa.list_(pa.int32()),
     "array<long>": pa.list_(pa.int64()),
     "array<float>": pa.list_(pa.float32()),
+    "array<double>": pa.list_(pa.float64()),
 }
 # Text handled at once; the working arrays take about 40 times as much memory.
 SLICE_BYTES = 2 << 20

@@ -145,6 +145,13 @@ def test_quality_on_held_out_documents(spark):
     assert {round(r.score, 6) for r in quality.score_documents(odd, unlabelled).collect()} == {0.5}
 
 
+def test_training_vectors_reach_the_driver_unchanged(spark):
+    texts = [t for t in ODD if t is None or len(t) < 10_000] + ["some words and Some MORE 12!"]
+    docs = spark.createDataFrame([(t, i % 2) for i, t in enumerate(texts)], "text string, quality int").coalesce(1)
+    got, x = quality.gathered(quality.described(docs).toArrow()), quality.describe(pa.array(texts))
+    assert all(np.allclose(getattr(got, name), getattr(x, name)) for name in ("bounds", "buckets", "values", "stats"))
+
+
 def test_quality_training_takes_ten_passes():
     x = quality.describe(pa.array(["good words here", "BAD!! TEXT!!"] * 20))
     labels = np.array([1.0, 0.0] * 20)
@@ -171,7 +178,8 @@ def test_documents_stay_when_no_language_is_labelled(spark):
 
 
 def test_filters_match_whole_network():
-    net = language.fit(pa.array(["the thing", "schön und gut"] * 20), ["en", "de"] * 20)
+    windows, owner = language.spread_windows(pa.array(["the thing", "schön und gut"] * 20))
+    net = language.fit(windows, np.array(["en", "de"] * 20, object)[owner])
     rows = language.windows(pa.array(["one text of some length " * 40]))[0]
     assert np.allclose(net.probabilities(rows, 1), net.probabilities(rows, 4), atol=1e-5)
 
