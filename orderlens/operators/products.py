@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import month_label
 from orderlens.functions.money import ratio
 from orderlens.operators.medians import with_lower_median
-from orderlens.operators.revenue import allocate_net, allocated_total, units_to_currency
+from orderlens.operators.ranking import with_greater_sum
+from orderlens.operators.revenue import UNITS, allocate_net, allocated_total, units_to_currency
 from orderlens.session import cut_lineage
 
 
 # Products of one basket that meet all its others in one task.
 LINES_PER_TASK = 500
+# Percentages of all revenue at which classes A and B end.
+ABC_SHARES = (80, 95)
 
 
 def _allocatable(current_orders: DataFrame) -> DataFrame:
@@ -88,6 +91,29 @@ def top_products_by_allocated_revenue(current_orders: DataFrame, items: DataFram
     )
 
 
+def product_abc_classes(current_orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Each sold product with its orders, allocated revenue and class.
+
+    Class A are the products that bring the first 80% of all revenue above 0, best
+    first, class B those up to 95%, and class C the rest. Equal revenue means equal class.
+    """
+    orders = current_orders.select("order_id", "net_amount")
+    alloc = allocate_net(orders, items, ["product_id"]).where(F.col("product_id").isNotNull())
+    products = alloc.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n_orders"), F.coalesce(allocated_total(), F.lit(0).cast(UNITS)).alias("_units")
+    )
+    # Read for the class limits and for the result.
+    products = cut_lineage(products)
+    earning = products.where(F.col("_units") > 0)
+    total = earning.agg(F.sum("_units")).scalar()
+    ahead = with_greater_sum(earning, "_units", "_ahead")
+    limits = [ahead.where(F.col("_ahead") * 100 < total * share).agg(F.min("_units")).scalar() for share in ABC_SHARES]
+    is_a, is_b = (F.col("_units") >= limit for limit in limits)
+    return products.select(
+        "product_id", "n_orders", units_to_currency("_units").alias("revenue"), F.when(is_a, "A").when(is_b, "B").otherwise("C").alias("abc_class")
+    )
+
+
 def basket_lines(current_orders: DataFrame, items: DataFrame) -> DataFrame:
     """Distinct (order_id, product_id) of current orders' lines with a product."""
     return (

@@ -96,3 +96,18 @@ def rank_within(
     )
     joined = positioned.join(ranks, [positioned[c].eqNullSafe(ranks[renamed[c]]) for c in keys])
     return joined.select(*[positioned[c] for c in df.columns], ranks[rank_col])
+
+
+def with_greater_sum(df: DataFrame, value: str, out: str) -> DataFrame:
+    """One row per distinct ``value``, with the sum of all greater values in ``df``, repeated ones included."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sums = df.groupBy(value).agg((F.count(F.lit(1)) * F.col(value)).alias("_sum"))
+    # Materialised, so that all readers see the same range borders.
+    ranged = cut_lineage(sums.repartitionByRange(n, F.col(value).desc()).withColumn("_part", F.spark_partition_id()))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy("_part").agg(F.sum("_sum").alias("_all"))
+    parts = parts.select("_part", F.sum("_all").over(before).alias("_offset"))
+    ahead = Window.partitionBy("_part").orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    inside = ranged.withColumn("_inside", F.sum("_sum").over(ahead))
+    total = F.coalesce("_offset", F.lit(0)) + F.coalesce("_inside", F.lit(0))
+    return inside.join(F.broadcast(parts), "_part").select(value, total.alias(out))

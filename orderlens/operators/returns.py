@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.labels import canonical_label, reason_group
 from orderlens.functions.money import MONEY, money, ratio
 
 
@@ -103,3 +104,35 @@ def return_rate_per_category(order_lines: DataFrame, returns: DataFrame) -> Data
         F.count(F.lit(1)).alias("n_orders"), F.count("_returned").alias("n_returned_orders")
     )
     return counts.withColumn("return_rate", ratio("n_returned_orders", "n_orders"))
+
+
+def order_refund_reconciliation(current_orders: DataFrame, returns: DataFrame) -> DataFrame:
+    """Current orders whose status, returns and refunds contradict each other, with a flag per contradiction.
+
+    Refunds count over all returns of an order together, so several small ones can be too much.
+    """
+    refunds = returns.groupBy("order_id").agg(
+        F.count_distinct("return_id").alias("n_returns"), F.sum(money("refund_amount")).alias("refund_total")
+    ).withColumn("_returned", F.lit(True))
+    orders = current_orders.select("order_id", canonical_label("status").alias("status"), "net_amount")
+    joined = orders.join(refunds, "order_id", "left").withColumns(
+        {"n_returns": F.coalesce("n_returns", F.lit(0)), "refund_total": F.coalesce("refund_total", F.lit(0).cast(MONEY))}
+    )
+    returned, marked = F.col("_returned").isNotNull(), F.col("status").eqNullSafe("returned")
+    over = returned & F.coalesce(F.col("refund_total") > F.col("net_amount"), F.lit(False))
+    flags = {"not_marked_returned": returned & ~marked, "return_missing": ~returned & marked, "over_refunded": over}
+    return joined.withColumns(flags).drop("_returned").where("not_marked_returned or return_missing or over_refunded")
+
+
+def return_comment_words(returns: DataFrame) -> DataFrame:
+    """Words of the comments that customers give instead of a listed reason: returns that hold them, and their refunds.
+
+    A word is a run of letters and combining marks of any script, in lower case.
+    """
+    comments = returns.where(reason_group("reason") == "other")
+    text = F.substr("reason", F.locate(":", F.col("reason")) + 1)
+    words = F.transform(F.regexp_extract_all(text, F.lit(r"([\p{L}\p{M}]+)")), F.lower)
+    rows = comments.select(F.explode(F.array_distinct(words)).alias("word"), money("refund_amount").alias("_refund"))
+    return rows.groupBy("word").agg(
+        F.count(F.lit(1)).alias("n_comments"), F.coalesce(F.sum("_refund"), F.lit(0).cast(MONEY)).alias("refund_total")
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import (
+    anomalies,
     current,
     forecast,
     intervals,
@@ -21,6 +22,7 @@ from orderlens.operators import (
     propensity,
     recommend,
     restatements,
+    returns,
     sales,
     segments,
     sequences,
@@ -82,6 +84,11 @@ def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
     return emit(restatements.revenue_restatements(Shop(spark, root).raw_orders))
 
 
+def revenue_anomaly_days(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return emit(anomalies.revenue_anomaly_days(shop.current_orders, shop.current_customers))
+
+
 def basket_size_trend(spark: SparkSession, root: str) -> DataFrame:
     shop = Shop(spark, root)
     return products.basket_size_trend(shop.current_orders, shop.items)
@@ -97,6 +104,15 @@ def refund_reason_by_category(spark: SparkSession, root: str) -> DataFrame:
     return emit(profiles.refund_reason_by_category(shop.returns, shop.items))
 
 
+def order_refund_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return emit(returns.order_refund_reconciliation(shop.current_orders, shop.returns))
+
+
+def return_comment_words(spark: SparkSession, root: str) -> DataFrame:
+    return emit(returns.return_comment_words(Shop(spark, root).returns))
+
+
 # Tables for other reports
 
 
@@ -153,6 +169,11 @@ def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return recommend.recommend_products(shop.current_orders, shop.items)
 
 
+def next_order_categories(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return sequences.next_order_categories(shop.current_orders, shop.items)
+
+
 def order_gaps_per_customer(spark: SparkSession, root: str) -> DataFrame:
     return sequences.order_gaps(Shop(spark, root).current_orders)
 
@@ -225,6 +246,11 @@ def return_propensity_model(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def product_abc_classes(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return products.product_abc_classes(shop.current_orders, shop.items)
+
+
 def product_return_rate(spark: SparkSession, root: str) -> DataFrame:
     shop = Shop(spark, root)
     return products.product_return_rate(shop.current_orders, shop.items, shop.returns)

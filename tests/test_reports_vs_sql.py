@@ -7,12 +7,12 @@ from pathlib import Path
 
 import pytest
 
-from orderlens.plans import analytics, job, loads, merges, reports, streams
+from orderlens.plans import analytics, job, loads, merges, reports, streams, validation
 from tests.compare import assert_same
 from tests.conftest import data_root
 
 SQL_DIR = Path(reports.__file__).parent / "sql"
-MODULES = [reports, job, analytics, streams, loads, merges]
+MODULES = [reports, job, analytics, streams, loads, merges, validation]
 
 
 def _report(name):
