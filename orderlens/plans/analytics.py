@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.functions.dates import utc_day
 from orderlens.operators import (
     anomalies,
     current,
+    customer_value,
     forecast,
     intervals,
     linking,
@@ -232,6 +234,20 @@ def monthly_revenue_forecast(spark: SparkSession, root: str, horizon: int = 3, w
     return forecast.trend_forecast(history, last, horizon, window)
 
 
+def customer_value_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Spend expected of each current customer in the six months after the last order day."""
+    shop = Shop(spark, root)
+    # An order dated after its own arrival has a wrong date.
+    as_of = shop.current_orders.where(F.col("order_date") <= utc_day(LANDED_AT)).agg(F.max("order_date")).first()[0]
+    if as_of is None:
+        return spark.createDataFrame([], "customer_id string, recent_spend double, expected_spend double")
+    found = customer_value.customer_value_forecast(shop.current_customers, shop.current_orders, shop.returns, as_of)
+    # Forecasts are written, so that readers need neither the model nor its plan.
+    folder = work_dir(spark, "customer-value")
+    found.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def return_propensity_model(spark: SparkSession, root: str) -> DataFrame:
     """Every dated current order scored by a return model trained on the training split."""
     shop = Shop(spark, root)
