@@ -23,7 +23,7 @@ from orderlens.llm.texts import slices, utf8
 from orderlens.session import work_dir
 
 # Text counted at once.
-TEXT_BYTES = 16 << 20
+TEXT_BYTES = 4 << 20
 # Documents of its language that must hold a term.
 MIN_DOCUMENTS = 30
 # Added to each count, so that a term missing from a source has a frequency there, too.
