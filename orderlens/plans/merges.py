@@ -54,7 +54,7 @@ def merge_landed(
         write_dataset(merge(read_dataset(batch.sparkSession, table, schema), batch), table)
 
     query = (
-        read_landing(spark, table_path(root, spec.name), spec, files_per_batch)
+        read_landing(spark, table_path(root, spec.name), spec, files_per_batch, bytes_per_batch=None)
         .writeStream.foreachBatch(store)
         .option("checkpointLocation", f"{target}/_checkpoint")
         .trigger(availableNow=True)

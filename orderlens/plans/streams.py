@@ -27,7 +27,7 @@ def cleaning_paths(out: str, spec: TableSpec) -> CleanedStreamPaths:
 
 
 def run_cleaning(
-    spark: SparkSession, root: str, out: str, spec: TableSpec, files_per_batch: int = landing.FILES_PER_BATCH
+    spark: SparkSession, root: str, out: str, spec: TableSpec, files_per_batch: int | None = None
 ) -> CleanedStreamPaths:
     """Clean one raw table as a stream until everything landed is stored."""
     paths = cleaning_paths(out, spec)
@@ -51,7 +51,7 @@ def stream_clean_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_customer_running_spend(
-    spark: SparkSession, root: str, out: str, files_per_batch: int = landing.FILES_PER_BATCH
+    spark: SparkSession, root: str, out: str, files_per_batch: int | None = None
 ) -> DataFrame:
     orders = run_cleaning(spark, root, out, ORDERS, files_per_batch)
     updates = sr.customer_spend_updates(landing.cleaned_stream(spark, orders.cleaned, ORDERS, files_per_batch))
@@ -66,7 +66,7 @@ def stream_customer_running_spend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_daily_revenue_watermark(
-    spark: SparkSession, root: str, out: str, files_per_batch: int = landing.FILES_PER_BATCH
+    spark: SparkSession, root: str, out: str, files_per_batch: int | None = None
 ) -> DataFrame:
     orders = run_cleaning(spark, root, out, ORDERS, files_per_batch)
     updates = sr.daily_revenue_updates(landing.cleaned_stream(spark, orders.cleaned, ORDERS, files_per_batch))
@@ -127,7 +127,7 @@ def stream_refund_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_late_return_alerts(
-    spark: SparkSession, root: str, out: str, files_per_batch: int = landing.FILES_PER_BATCH
+    spark: SparkSession, root: str, out: str, files_per_batch: int | None = None
 ) -> DataFrame:
     returns = run_cleaning(spark, root, out, RETURNS, files_per_batch)
     latest = current.latest_orders(load(spark, root, ORDERS.name))

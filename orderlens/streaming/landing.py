@@ -43,9 +43,10 @@ from orderlens.schemas import LANDED_AT, TableSpec
 from orderlens.session import exists
 from orderlens.sources.tables import stream_path
 
-# Landing files per micro-batch. Files land in arrival order, so a batch
-# covers one stretch of arrival time.
-FILES_PER_BATCH = 16
+# Landed bytes per micro-batch. Every batch commits the state of all partitions,
+# so that cost follows the data, not the number of files. Files land in arrival
+# order, so a batch covers one stretch of arrival time.
+BYTES_PER_BATCH = 1 << 30
 BATCH_ARRIVAL = "batch_arrival"
 # Partition column of the stored tables: the micro-batch that wrote a row.
 BATCH = "batch"
@@ -65,15 +66,21 @@ class CleanedStreamPaths:
 
 
 def read_landing(
-    spark: SparkSession, path: str, spec: TableSpec, files_per_batch: int | None = FILES_PER_BATCH
+    spark: SparkSession,
+    path: str,
+    spec: TableSpec,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = BYTES_PER_BATCH,
 ) -> DataFrame:
     """A stream of raw rows from a landing folder (or one file), under the declared schema.
 
-    Without ``files_per_batch``, a batch takes all files that have landed.
+    A batch takes ``files_per_batch`` files, or else files of ``bytes_per_batch``; without both, all that have landed.
     """
     reader = spark.readStream.schema(spec.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(stream_path(path))
 
 
@@ -120,9 +127,12 @@ def store_batch(firsts: DataFrame, batch_id: int, spec: TableSpec, paths: Cleane
     """Store one micro-batch of new contents, split into cleaned and rejected."""
     content = spec.content_columns
     # Persisted because the state is read once and both outputs are cut from it.
-    firsts = firsts.persist()
+    cached = firsts.persist()
     try:
-        batch_arrival = firsts.agg(F.min(LANDED_AT)).first()[0]
+        batch_arrival = cached.agg(F.min(LANDED_AT)).first()[0]
+        # The rows are in the cache now. A task per core writes them, not one per partition of
+        # the state: each such task reports the figures of all partitions to the driver again.
+        firsts = cached.coalesce(max(2, cached.sparkSession.sparkContext.defaultParallelism))
         ok = has_keys(spec.required)
         cleaned = firsts.where(ok).select(
             *[parse_day(c).alias(c) if c in spec.date_columns else F.col(c) for c in content],
@@ -133,7 +143,7 @@ def store_batch(firsts: DataFrame, batch_id: int, spec: TableSpec, paths: Cleane
         _append(cleaned, paths.cleaned, batch_id, [raw_text(c) if c in spec.date_columns else c for c in content])
         _append(firsts.where(~ok), paths.rejected, batch_id, content)
     finally:
-        firsts.unpersist()
+        cached.unpersist()
 
 
 def start_cleaning(
@@ -142,7 +152,7 @@ def start_cleaning(
     spec: TableSpec,
     paths: CleanedStreamPaths,
     trigger: dict | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ):
     """Start the continuous cleaning of one landing folder; returns the streaming query.
 

@@ -86,6 +86,23 @@ def test_aggregates_keep_state_across_restarts(spark, scratch, source_root, name
     assert_same(result, landing_root, (SQL_DIR / f"{name}.sql").read_text())
 
 
+@pytest.mark.parametrize(
+    "name, run",
+    [
+        ("daily_revenue", streams.run_daily_revenue_watermark),
+    ],
+)
+def test_many_small_files_are_one_batch(spark, scratch, name, run):
+    """A batch costs a commit of the whole state, so batches follow the size of the files, not their number."""
+    landing_root, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    raw = spark.read.parquet(os.path.join(data_root(), "sf0.001", "shop_orders.parquet"))
+    raw.repartition(20).write.parquet(os.path.join(landing_root, "shop_orders.parquet"))
+    run(spark, landing_root, out)
+    for checkpoint in (f"{out}/shop_orders/_checkpoint", f"{out}/{name}/_checkpoint"):
+        # Batches that took files; one more may follow that only drops old state.
+        assert [p.name for p in Path(checkpoint, "sources", "0").iterdir() if p.name.isdigit()] == ["0"]
+
+
 def test_a_file_that_lands_last_counts_in_its_hours(spark, scratch, source_root):
     landing_root, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
     land_in_files(spark, source_root, landing_root, "order_items", 2, N_FILES - 1)
