@@ -89,6 +89,7 @@ def test_aggregates_keep_state_across_restarts(spark, scratch, source_root, name
 @pytest.mark.parametrize(
     "name, run",
     [
+        ("customer_spend", streams.run_customer_running_spend),
         ("daily_revenue", streams.run_daily_revenue_watermark),
     ],
 )
