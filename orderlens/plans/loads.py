@@ -63,6 +63,14 @@ def _stored_raw(spark: SparkSession, path: str, date_text: bool) -> DataFrame |
     return stored.select(*cols)
 
 
+def _append(rows: DataFrame, path: str) -> None:
+    """Append rows to their days' partitions.
+
+    Each day's rows are brought together first, or every task would write a file for every day.
+    """
+    rows.hint("rebalance", "load_day").write.mode("append").partitionBy("load_day").parquet(path)
+
+
 def _new_rows(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
     if stored is None:
         return rows
@@ -92,13 +100,14 @@ def load_days(spark: SparkSession, raw: DataFrame, target: str, days: list) -> N
     try:
         ok = has_keys(ORDERS.required)
         accepted = _new_rows(batch.where(ok), _stored_raw(spark, f"{target}/rows", date_text=True))
-        accepted.select(
+        accepted = accepted.select(
             *[parse_day(c).alias(c) if c == "order_date" else F.col(c) for c in ORDER_COLUMNS],
             F.col("order_date").alias("order_date_text"),
             "load_day",
-        ).write.mode("append").partitionBy("load_day").parquet(f"{target}/rows")
+        )
+        _append(accepted, f"{target}/rows")
         rejected = _new_rows(batch.where(~ok), _stored_raw(spark, f"{target}/rejected", date_text=False))
-        rejected.write.mode("append").partitionBy("load_day").parquet(f"{target}/rejected")
+        _append(rejected, f"{target}/rejected")
     finally:
         batch.unpersist()
     spark.createDataFrame([(d,) for d in days], PROGRESS_SCHEMA).write.mode("append").parquet(f"{target}/_progress")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,3 +93,17 @@ def test_rows_that_arrive_later_on_a_loaded_day_are_added(spark, scratch):
     loads.run_incremental_load(spark, arrivals(morning), target)
     loads.run_incremental_load(spark, arrivals(morning, evening), target)
     assert sorted(r.order_id for r in loads.loaded_orders(spark, target).collect()) == ["O1", "O2"]
+
+
+def test_each_day_is_stored_in_one_file(spark, scratch):
+    """Later batches read the stored days, so a file per day and task would slow them down."""
+    # Made-up orders.
+    rows = spark.range(300).selectExpr(
+        "concat('O', id) order_id", "concat('C', id % 50) customer_id", "'2024-05-01' order_date", "'delivered' status",
+        "double(id) total_amount", "double(0) discount_pct", "timestamp_seconds(1714521600 + id % 3 * 86400) landed_at",
+    )
+    loads.run_incremental_load(spark, rows, scratch)
+    days = list(Path(scratch, "rows").glob("load_day=*"))
+    assert len(days) == 3
+    assert all(len(list(day.glob("*.parquet"))) == 1 for day in days)
+    assert loads.loaded_orders(spark, scratch).count() == 300
