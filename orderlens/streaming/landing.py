@@ -40,7 +40,7 @@ from pyspark.sql import types as T
 from orderlens.functions.dates import parse_day
 from orderlens.operators.cleaning import has_keys
 from orderlens.schemas import LANDED_AT, TableSpec
-from orderlens.session import exists
+from orderlens.session import exists, stream_settings
 from orderlens.sources.tables import stream_path
 
 # Landed bytes per micro-batch. Every batch commits the state of all partitions,
@@ -168,7 +168,8 @@ def start_cleaning(
         .option("checkpointLocation", paths.checkpoint)
         .queryName(f"clean_{spec.name}")
     )
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    with stream_settings(spark):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_cleaned(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from orderlens.plans import reports, streams
 from orderlens.schemas import ORDERS
+from orderlens.session import stream_settings
 from orderlens.streaming import landing
 from tests.compare import assert_same, bag
 from tests.conftest import data_root
@@ -104,6 +105,20 @@ def test_many_small_files_are_one_batch(spark, scratch, name, run):
         assert [p.name for p in Path(checkpoint, "sources", "0").iterdir() if p.name.isdigit()] == ["0"]
 
 
+def test_streams_keep_state_on_disk_and_leave_the_session_as_it_was(spark):
+    name, parts = "spark.sql.streaming.stateStore.providerClass", "spark.sql.shuffle.partitions"
+    before = {k: spark.conf.get(k) for k in (name, parts)}
+    try:
+        spark.conf.set(parts, "5000")
+        with stream_settings(spark):
+            assert "RocksDB" in spark.conf.get(name)
+            assert int(spark.conf.get(parts)) == 4 * spark.sparkContext.defaultParallelism
+        assert spark.conf.get(parts) == "5000"
+    finally:
+        spark.conf.set(parts, before[parts])
+    assert spark.conf.get(name) == before[name]
+
+
 def test_a_file_that_lands_last_counts_in_its_hours(spark, scratch, source_root):
     landing_root, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
     land_in_files(spark, source_root, landing_root, "order_items", 2, N_FILES - 1)
