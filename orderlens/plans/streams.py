@@ -95,16 +95,17 @@ def stream_hourly_landing_counts(spark: SparkSession, root: str) -> DataFrame:
     return run_hourly_landing_counts(spark, root, work_dir(spark, "stream-hourly-landing"))
 
 
-def run_order_item_join(spark: SparkSession, root: str, out: str) -> DataFrame:
-    orders = run_cleaning(spark, root, out, ORDERS)
-    items = run_cleaning(spark, root, out, ORDER_ITEMS)
-    matches = sr.order_line_matches(
+def run_order_item_join(spark: SparkSession, root: str, out: str, files_per_batch: int | None = None) -> DataFrame:
+    orders = run_cleaning(spark, root, out, ORDERS, files_per_batch)
+    items = run_cleaning(spark, root, out, ORDER_ITEMS, files_per_batch)
+    rows = sr.orders_and_lines(
         landing.cleaned_stream(spark, orders.cleaned, ORDERS),
         landing.cleaned_stream(spark, items.cleaned, ORDER_ITEMS),
     )
-    target = f"{out}/order_lines/matches"
-    _await(sr.start_append_query(matches, target, f"{out}/order_lines/_checkpoint", "order_lines"))
-    return spark.read.schema(sr.ORDER_LINE_MATCH_SCHEMA).parquet(target)
+    matches = f"{out}/order_lines/matches"
+    write = sr.match_writer(matches, f"{out}/order_lines/waiting")
+    _await(sr.start_batch_query(rows, write, f"{out}/order_lines/_checkpoint", "order_lines"))
+    return sr.order_line_table(spark, matches)
 
 
 def stream_order_item_join(spark: SparkSession, root: str) -> DataFrame:

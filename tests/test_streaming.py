@@ -105,6 +105,21 @@ def test_many_small_files_are_one_batch(spark, scratch, name, run):
         assert [p.name for p in Path(checkpoint, "sources", "0").iterdir() if p.name.isdigit()] == ["0"]
 
 
+def test_orders_and_lines_match_across_restarts_with_few_rows_waiting(spark, scratch, source_root):
+    landing_root, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    for table in ("shop_orders", "order_items"):
+        land_in_files(spark, source_root, landing_root, table, 0, 2)
+    streams.run_order_item_join(spark, landing_root, out, files_per_batch=1)
+    for table in ("shop_orders", "order_items"):
+        land_in_files(spark, source_root, landing_root, table, 3, N_FILES - 1)
+    result = streams.run_order_item_join(spark, landing_root, out, files_per_batch=1)
+    assert_same(result, landing_root, (SQL_DIR / "stream_order_item_join.sql").read_text())
+    # Rows that no later arrival can match are not kept.
+    last = max(Path(out, "order_lines", "waiting").iterdir(), key=lambda p: int(p.name))
+    waiting = spark.read.parquet(f"{last}/version-1").count()
+    assert waiting < spark.read.parquet(f"{landing_root}/order_items.parquet").count() / 2
+
+
 def test_streams_keep_state_on_disk_and_leave_the_session_as_it_was(spark):
     name, parts = "spark.sql.streaming.stateStore.providerClass", "spark.sql.shuffle.partitions"
     before = {k: spark.conf.get(k) for k in (name, parts)}
