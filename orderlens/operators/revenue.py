@@ -64,13 +64,14 @@ def line_weight_cents(quantity: str | Column = "quantity", unit_price: str | Col
     return F.when(cents > 0, cents).otherwise(F.lit(0).cast(UNITS))
 
 
-def allocate_net(net_orders: DataFrame, items: DataFrame, by: list[str]) -> DataFrame:
+def allocate_net(net_orders: DataFrame, items: DataFrame, by: list[str], distinct: bool = False) -> DataFrame:
     """Split each order row's net across its lines, summed per line attribute ``by``.
 
     A line's share is net x weight / (sum of the order's weights), or an
     equal split when all weights are 0. Lines are first reduced to one row
     per (order, ``by``) with their weight and line count, so the join with
-    the orders carries aggregates instead of raw lines.
+    the orders carries aggregates instead of raw lines. ``distinct`` says that
+    ``items`` has one row for each already.
 
     Shares are computed in 1e-8 units with six more decimals, so sums do not
     depend on the order in which Spark adds them, and equal claims get equal
@@ -78,9 +79,12 @@ def allocate_net(net_orders: DataFrame, items: DataFrame, by: list[str]) -> Data
     rows are each allocated in full. Returns the order columns, ``by`` and
     ``allocated_units``.
     """
-    per_key = items.groupBy("order_id", *by).agg(
-        F.sum(line_weight_cents()).alias("_w"), F.count(F.lit(1)).cast(UNITS).alias("_n")
-    )
+    if distinct:
+        per_key = items.select("order_id", *by, line_weight_cents().alias("_w"), F.lit(1).cast(UNITS).alias("_n"))
+    else:
+        per_key = items.groupBy("order_id", *by).agg(
+            F.sum(line_weight_cents()).alias("_w"), F.count(F.lit(1)).cast(UNITS).alias("_n")
+        )
     per_order = Window.partitionBy("order_id")
     per_key = per_key.select(
         "*",

@@ -39,14 +39,14 @@ def sales_lines(current_orders: DataFrame, items: DataFrame, customers: DataFram
 
     The lines' shares of an order add up to its net. Country and tier are looked up
     once per customer and day, and orders meet them by both, so the busiest
-    customer's orders are spread over its days.
+    customer's orders are spread over its days. ``items`` are distinct, as cleaning leaves them.
     """
     days = current_orders.select("customer_id", "order_date").distinct()
     buyers = tier_on_days(days, history).join(customers.select("customer_id", "country"), "customer_id", "left")
     buyers = buyers.select(F.col("customer_id").alias("_id"), F.col("order_date").alias("_day"), "country", "tier_at_order")
     orders = current_orders.select("order_id", "order_date", "customer_id", "net_amount")
     orders = orders.join(buyers, (F.col("customer_id") == F.col("_id")) & F.col("order_date").eqNullSafe(F.col("_day")))
-    lines = allocate_net(orders, items, ["item_id", "product_id", "category", "quantity", "unit_price"])
+    lines = allocate_net(orders, items, ["item_id", "product_id", "category", "quantity", "unit_price"], distinct=True)
     return lines.select(
         "order_id",
         "item_id",
