@@ -10,7 +10,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("customers", "shop_orders", "order_items", "order_returns")
+TABLES = ("customers", "shop_orders", "order_items", "order_returns", "documents")
 
 
 def duck_query(root: str, sql: str):
