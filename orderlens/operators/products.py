@@ -137,18 +137,13 @@ def product_return_rate(current_orders: DataFrame, items: DataFrame, returns: Da
 def co_purchased_pairs(current_orders: DataFrame, items: DataFrame, min_orders: int = 2) -> DataFrame:
     """Unordered product pairs (a < b) held by at least ``min_orders`` baskets.
 
-    A pair can only reach ``min_orders`` baskets if both of its products do,
-    so products in fewer baskets are removed first. Each basket then joins its
-    lines with each other; partial sums keep the pairs of popular products
-    from travelling one by one. A basket with very many products is dealt over
-    several tasks by one side of the join.
+    Each basket joins its lines with each other; partial sums keep the pairs of
+    popular products from travelling one by one. A basket with very many products is
+    dealt over several tasks by one side of the join. Lines are never dealt by product,
+    because one product can be on a tenth of all lines.
     """
-    lines = basket_lines(current_orders, items)
-    popular = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_orders)
-    lines = lines.join(popular.select("product_id"), "product_id", "left_semi")
-    parts = F.ceil(F.count(F.lit(1)) / LINES_PER_TASK).cast("int").alias("_parts")
-    sizes = lines.groupBy("order_id").agg(parts)
-    lines = lines.join(sizes, "order_id")
+    size = F.count(F.lit(1)).over(Window.partitionBy("order_id"))
+    lines = basket_lines(current_orders, items).withColumn("_parts", F.ceil(size / LINES_PER_TASK).cast("int"))
     a = lines.select("order_id", F.pmod(F.xxhash64("product_id"), F.col("_parts")).cast("int").alias("_part"), F.col("product_id").alias("product_a"))
     b = lines.select("order_id", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"), F.col("product_id").alias("product_b"))
     return (

@@ -24,3 +24,12 @@ def test_pairs_match_sql(spark, monkeypatch, dataset, lines_per_task):
     shop = Shop(spark, root)
     pairs = products.co_purchased_pairs(shop.current_orders, shop.items)
     assert_same(pairs, root, SQL)
+
+
+def test_lines_are_not_dealt_by_product(spark):
+    """A product on very many lines would otherwise fill one task."""
+    orders = spark.createDataFrame([("o1",), ("o2",)], "order_id string")
+    items = spark.createDataFrame([(o, p) for o in ("o1", "o2") for p in ("a", "b")], "order_id string, product_id string")
+    pairs = products.co_purchased_pairs(orders, items)
+    assert "hashpartitioning(product_id" not in pairs._jdf.queryExecution().toString()
+    assert pairs.collect() == [("a", "b", 2)]

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import os
 
+import uuid
+
+import pytest
 from pyspark.sql import functions as F
 
+from orderlens.plans import analytics
 from orderlens.plans import shop as plans
 from orderlens.plans.shop import Shop
+from tests.conftest import data_root
 
 
 def test_tasks_follow_the_size_of_the_tables(spark, scratch, monkeypatch):
@@ -27,3 +32,30 @@ def test_tasks_follow_the_size_of_the_tables(spark, scratch, monkeypatch):
     rows = shop.items.groupBy(F.spark_partition_id().alias("task")).count().collect()
     assert sum(r["count"] for r in rows) == 60_000
     assert len(rows) > 20 and max(r["count"] for r in rows) < 10_000
+
+
+@pytest.mark.parametrize(
+    "run",
+    [
+        analytics.co_purchased_product_pairs,
+    ],
+)
+def test_every_shuffle_follows_the_size_of_the_tables(spark, monkeypatch, run):
+    monkeypatch.setattr(Shop, "tasks", 21)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    group = uuid.uuid4().hex
+    # Without adaptive execution no small tasks are merged, so a stage shows how its rows were dealt.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    spark.sparkContext.setJobGroup(group, "task sizes")
+    try:
+        run(spark, os.path.join(data_root(), "sf0.001"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "13"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(stage) for found in status.getJobIdsForGroup(group) for stage in status.getJobInfo(found).stageIds]
+    tasks = {stage.numTasks for stage in stages if stage}
+    assert 21 in tasks and 13 not in tasks
