@@ -38,6 +38,7 @@ def test_tasks_follow_the_size_of_the_tables(spark, scratch, monkeypatch):
     "run",
     [
         analytics.co_purchased_product_pairs,
+        analytics.repeat_purchase_interval_by_product,
     ],
 )
 def test_every_shuffle_follows_the_size_of_the_tables(spark, monkeypatch, run):
