@@ -39,6 +39,7 @@ def test_tasks_follow_the_size_of_the_tables(spark, scratch, monkeypatch):
     [
         analytics.co_purchased_product_pairs,
         analytics.repeat_purchase_interval_by_product,
+        analytics.refund_reason_by_category,
     ],
 )
 def test_every_shuffle_follows_the_size_of_the_tables(spark, monkeypatch, run):
