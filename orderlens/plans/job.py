@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from orderlens.operators import cleaning, enrich, revenue
 from orderlens.plans.shop import Shop, emit
-from orderlens.session import work_dir
+from orderlens.session import task_settings, work_dir
 from orderlens.sources.sinks import current_version, read_dataset, write_dataset
 
 CUSTOMER_REFUNDS = "customer_refunds"
@@ -121,18 +121,19 @@ def run_job(spark: SparkSession, input_root: str, output_root: str, fmt: str = "
     lineage, which is deterministic.
     """
     shop = Shop(spark, input_root, fmt)
-    store_cleaned(shop, output_root)
-    report = JobReport()
-    report.rejected_orders = write_dataset(
-        cleaning.rejected_orders(shop.raw_orders), dataset_path(output_root, REJECTED_ORDERS)
-    )
-    report.orphan_items = write_dataset(enrich.orphan_items(shop.items, shop.orders), dataset_path(output_root, ORPHAN_ITEMS))
-    shared = shop.refund_rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name in PUBLISHED:
-            report.published[name] = publish(shop, output_root, name)
-    finally:
-        shared.unpersist()
+    with task_settings(spark, shop.tasks):
+        store_cleaned(shop, output_root)
+        report = JobReport()
+        report.rejected_orders = write_dataset(
+            cleaning.rejected_orders(shop.raw_orders), dataset_path(output_root, REJECTED_ORDERS)
+        )
+        report.orphan_items = write_dataset(enrich.orphan_items(shop.items, shop.orders), dataset_path(output_root, ORPHAN_ITEMS))
+        shared = shop.refund_rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for name in PUBLISHED:
+                report.published[name] = publish(shop, output_root, name)
+        finally:
+            shared.unpersist()
     return report
 
 

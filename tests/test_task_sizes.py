@@ -9,9 +9,10 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.plans import analytics
+from orderlens.plans import analytics, job
 from orderlens.plans import shop as plans
 from orderlens.plans.shop import Shop
+from orderlens.session import work_dir
 from tests.conftest import data_root
 
 
@@ -34,12 +35,17 @@ def test_tasks_follow_the_size_of_the_tables(spark, scratch, monkeypatch):
     assert len(rows) > 20 and max(r["count"] for r in rows) < 10_000
 
 
+def run_batch_job(spark, root):
+    job.run_job(spark, root, work_dir(spark, "task-sizes"))
+
+
 @pytest.mark.parametrize(
     "run",
     [
         analytics.co_purchased_product_pairs,
         analytics.repeat_purchase_interval_by_product,
         analytics.refund_reason_by_category,
+        run_batch_job,
     ],
 )
 def test_every_shuffle_follows_the_size_of_the_tables(spark, monkeypatch, run):
