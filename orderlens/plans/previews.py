@@ -11,7 +11,7 @@ from orderlens.operators import cleaning, customers, enrich, returns, revenue
 from orderlens.plans.job import store_cleaned
 from orderlens.plans.shop import Shop, emit
 from orderlens.schemas import TABLES
-from orderlens.session import work_dir
+from orderlens.session import stored, task_settings, work_dir
 
 PREVIEW_ROWS = 20
 
@@ -68,5 +68,6 @@ def preview(tables: dict[str, DataFrame], n: int = PREVIEW_ROWS) -> DataFrame:
 def stage_previews(spark: SparkSession, root: str) -> DataFrame:
     """Previews of all stages over a data root; each raw table is cleaned once and stored."""
     shop = Shop(spark, root)
-    store_cleaned(shop, work_dir(spark, "previews"))
-    return preview(stages(shop))
+    with task_settings(spark, shop.tasks):
+        store_cleaned(shop, work_dir(spark, "previews"))
+        return stored(preview(stages(shop)), "preview-rows", shop.tasks)

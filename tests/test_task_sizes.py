@@ -9,7 +9,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.plans import analytics, job
+from orderlens.plans import analytics, job, previews
 from orderlens.plans import shop as plans
 from orderlens.plans.shop import Shop
 from orderlens.session import work_dir
@@ -45,6 +45,7 @@ def run_batch_job(spark, root):
         analytics.co_purchased_product_pairs,
         analytics.repeat_purchase_interval_by_product,
         analytics.refund_reason_by_category,
+        previews.stage_previews,
         run_batch_job,
     ],
 )
