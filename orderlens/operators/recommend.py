@@ -25,8 +25,10 @@ ITERATIONS = 10
 CONFIDENCE = 20.0
 # Products sent to the tasks at once: 16 MB of vectors at rank 16, besides their ids.
 SLICE_PRODUCTS = 1 << 18
-# Scores held by a task at once, 4 bytes each.
-SCORES = 1 << 24
+# Scores held by a task at once, 4 bytes each. Few enough for the processor's cache.
+SCORES = 1 << 22
+# Scores of a customer of which the highest is looked at first.
+GROUP = 64
 
 
 def purchases(current_orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -35,6 +37,26 @@ def purchases(current_orders: DataFrame, items: DataFrame) -> DataFrame:
     return held.join(current_orders.select("order_id", "customer_id"), "order_id").groupBy("customer_id", "product_id").agg(F.count("*").alias("n"))
 
 
+def best_places(scores: np.ndarray, k: int) -> np.ndarray:
+    """Columns of the ``k`` highest scores of each row, in any order; all columns, if there are fewer.
+
+    The highest scores lie in the ``k`` groups of columns with the highest maxima, so
+    only these groups are searched. Finding the maxima is much faster than a search.
+    """
+    rows, columns = scores.shape
+    groups = columns // GROUP
+    if groups <= k:
+        return np.argpartition(-scores, min(k, columns) - 1, axis=1)[:, :k]
+    # Every so many columns form a group; those left over at the end are always searched.
+    grouped = groups * GROUP
+    highest = scores[:, :grouped].reshape(rows, GROUP, groups).max(axis=1)
+    found = np.argpartition(-highest, k - 1, axis=1)[:, :k]
+    places = (found[:, :, None] + groups * np.arange(GROUP)).reshape(rows, -1)
+    places = np.hstack([places, np.broadcast_to(np.arange(grouped, columns), (rows, columns - grouped))])
+    best = np.argpartition(-np.take_along_axis(scores, places, axis=1), k - 1, axis=1)[:, :k]
+    return np.take_along_axis(places, best, axis=1)
+
+
 def best_unbought(customers: DataFrame, products: DataFrame, k: int) -> DataFrame:
     """The ``k`` products with the highest scores per customer, without those bought.
 
@@ -51,7 +73,7 @@ def best_unbought(customers: DataFrame, products: DataFrame, k: int) -> DataFram
 
     def run(batches):
         numbers, names, vectors = sent.value
-        size, best = max(1, SCORES // len(numbers)), min(k, len(numbers))
+        size = max(1, SCORES // len(numbers))
         for batch in batches:
             for at in range(0, len(batch), size):
                 part = batch.slice(at, size)
@@ -61,7 +83,7 @@ def best_unbought(customers: DataFrame, products: DataFrame, k: int) -> DataFram
                 place = np.minimum(np.searchsorted(numbers, bought), len(numbers) - 1)
                 here = numbers[place] == bought
                 scores[row[here], place[here]] = -np.inf
-                top = np.argpartition(-scores, best - 1, axis=1)[:, :best]
+                top = best_places(scores, k)
                 value = np.take_along_axis(scores, top, axis=1)
                 kept = np.isfinite(value)
                 yield pa.RecordBatch.from_pydict(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from orderlens.operators import recommend
@@ -36,3 +37,10 @@ def test_no_purchases(spark):
     orders = spark.createDataFrame([("o", "c")], "order_id string, customer_id string")
     items = spark.createDataFrame([("o", None)], "order_id string, product_id string")
     assert recommend.recommend_products(orders, items).count() == 0
+
+
+@pytest.mark.parametrize("columns", [3, 10, 500, 640, 1000, 5003])
+def test_best_places_are_the_highest_scores(columns):
+    scores = np.random.default_rng(5).normal(size=(40, columns)).astype(np.float32)
+    found = np.sort(recommend.best_places(scores, 10), axis=1)
+    assert (found == np.sort(np.argsort(-scores, axis=1)[:, :10], axis=1)).all()
