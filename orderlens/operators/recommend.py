@@ -37,24 +37,29 @@ def purchases(current_orders: DataFrame, items: DataFrame) -> DataFrame:
     return held.join(current_orders.select("order_id", "customer_id"), "order_id").groupBy("customer_id", "product_id").agg(F.count("*").alias("n"))
 
 
-def best_places(scores: np.ndarray, k: int) -> np.ndarray:
-    """Columns of the ``k`` highest scores of each row, in any order; all columns, if there are fewer.
+def best_places(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the ``k`` highest scores of each row, ties to the first columns; all, if there are fewer.
 
     The highest scores lie in the ``k`` groups of columns with the highest maxima, so
-    only these groups are searched. Finding the maxima is much faster than a search.
+    only these groups are searched for the lowest score that is still among the best.
+    Finding the maxima is much faster than a search.
     """
     rows, columns = scores.shape
-    groups = columns // GROUP
-    if groups <= k:
-        return np.argpartition(-scores, min(k, columns) - 1, axis=1)[:, :k]
-    # Every so many columns form a group; those left over at the end are always searched.
-    grouped = groups * GROUP
-    highest = scores[:, :grouped].reshape(rows, GROUP, groups).max(axis=1)
-    found = np.argpartition(-highest, k - 1, axis=1)[:, :k]
-    places = (found[:, :, None] + groups * np.arange(GROUP)).reshape(rows, -1)
-    places = np.hstack([places, np.broadcast_to(np.arange(grouped, columns), (rows, columns - grouped))])
-    best = np.argpartition(-np.take_along_axis(scores, places, axis=1), k - 1, axis=1)[:, :k]
-    return np.take_along_axis(places, best, axis=1)
+    k, groups = min(k, columns), columns // GROUP
+    searched = scores
+    if groups > k:
+        # Every so many columns form a group; those left over at the end are always searched.
+        grouped = groups * GROUP
+        highest = scores[:, :grouped].reshape(rows, GROUP, groups).max(axis=1)
+        found = np.argpartition(-highest, k - 1, axis=1)[:, :k]
+        places = (found[:, :, None] + groups * np.arange(GROUP)).reshape(rows, -1)
+        searched = np.hstack([np.take_along_axis(scores, places, axis=1), scores[:, grouped:]])
+    least = -np.partition(-searched, k - 1, axis=1)[:, k - 1 : k]
+    row, column = np.divmod(np.flatnonzero(scores >= least), columns)
+    order = np.lexsort((column, -scores[row, column], row))
+    row, column = row[order], column[order]
+    kept = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return row[kept], column[kept]
 
 
 def best_unbought(customers: DataFrame, products: DataFrame, k: int) -> DataFrame:
@@ -83,13 +88,13 @@ def best_unbought(customers: DataFrame, products: DataFrame, k: int) -> DataFram
                 place = np.minimum(np.searchsorted(numbers, bought), len(numbers) - 1)
                 here = numbers[place] == bought
                 scores[row[here], place[here]] = -np.inf
-                top = best_places(scores, k)
-                value = np.take_along_axis(scores, top, axis=1)
+                customer, product = best_places(scores, k)
+                value = scores[customer, product]
                 kept = np.isfinite(value)
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "customer_id": part["customer_id"].take(pa.array(np.nonzero(kept)[0])),
-                        "product_id": names.take(pa.array(top[kept])),
+                        "customer_id": part["customer_id"].take(pa.array(customer[kept])),
+                        "product_id": names.take(pa.array(product[kept])),
                         "score": value[kept].astype(np.float64),
                     }
                 )

@@ -41,6 +41,9 @@ def test_no_purchases(spark):
 
 @pytest.mark.parametrize("columns", [3, 10, 500, 640, 1000, 5003])
 def test_best_places_are_the_highest_scores(columns):
-    scores = np.random.default_rng(5).normal(size=(40, columns)).astype(np.float32)
-    found = np.sort(recommend.best_places(scores, 10), axis=1)
-    assert (found == np.sort(np.argsort(-scores, axis=1)[:, :10], axis=1)).all()
+    # Rounded, so that many scores tie.
+    scores = np.random.default_rng(5).normal(size=(40, columns)).round(1).astype(np.float32)
+    row, column = recommend.best_places(scores, 10)
+    expected = np.argsort(-scores, axis=1, kind="stable")[:, :10]
+    assert (row == np.repeat(np.arange(40), expected.shape[1])).all()
+    assert (column == expected.ravel()).all()
