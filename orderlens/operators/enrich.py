etl_rerun_after_stop: join stored orders, lines and returns without shuffling them again

Symptom: The batch job shuffled almost nine times the bytes of its input.
Evidence: Orders and lines were stored after cleaning and then dealt by order id again for every join; all orders went through the join with customers although only returned ones were needed.
Fix: Store the cleaned tables of orders in buckets of their order id, keep only returned orders before the join with customers, and look up order ids of orphan lines in hash tables instead of sorting the lines.
Effect: at 1 GB of input CPU 2407 -> 2098 s, shuffle 10.46 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 3.66 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 269 -> 138 MB; at 6 GB of input CPU 10735 -> 8381 s, shuffle 66.53 -> 28.62 GB, spill 1.11 -> 0.00 GB, read 20.45 -> 22.61 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 1847 -> 537 MB; with hot keys, at 1 GB of input CPU 2403 -> 2182 s, shuffle 10.18 -> 4.38 GB, spill 0.22 -> 0.12 GB, read 3.29 -> 3.55 GB, longest task 68 -> 72 s, peak JVM execution memory of a task 1812 -> 1812 MB.

@@ -55,6 +55,11 @@ def returns_with_items(returns: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def returned_orders(orders: DataFrame, returns: DataFrame) -> DataFrame:
+    """Order rows with any return, each once; the ids of the returns are looked up in hash tables."""
+    return orders.join(returns.select("order_id").hint("shuffle_hash"), "order_id", "left_semi").select(*orders.columns)
+
+
 def returns_with_customers(returns: DataFrame, enriched_orders: DataFrame) -> DataFrame:
     """Each return beside its order and customer; unknown orders or customers drop out."""
     return returns.join(enriched_orders, "order_id", "inner").select(
@@ -85,8 +90,13 @@ def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFra
 
 
 def orphan_items(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Lines whose order id matches no cleaned order."""
-    return items.join(orders.select("order_id"), "order_id", "left_anti").select(*items.columns)
+    """Lines whose order id matches no cleaned order.
+
+    Each task looks its lines up in a hash table of the order ids dealt to it, each id once,
+    so the lines are neither sorted nor held.
+    """
+    ids = orders.select("order_id").hint("shuffle_hash")
+    return items.join(ids, "order_id", "left_anti").select(*items.columns)
 
 
 def orphan_returns(returns: DataFrame, orders: DataFrame) -> DataFrame:

@@ -31,15 +31,22 @@ from pyspark.sql import types as T
 
 from orderlens.operators import cleaning, enrich, revenue
 from orderlens.plans.shop import Shop, emit
+from orderlens.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, RETURNS
 from orderlens.session import task_settings, work_dir
-from orderlens.sources.sinks import current_version, read_dataset, write_dataset
+from orderlens.sources.sinks import MOST_BUCKETS, Buckets, current_version, read_dataset, write_dataset
 
 CUSTOMER_REFUNDS = "customer_refunds"
 REFUNDS_WITH_NET = "refunds_with_net"
 REVENUE_BY_CATEGORY_MONTH = "revenue_by_category_month"
 REJECTED_ORDERS = "rejected_orders"
 ORPHAN_ITEMS = "orphan_items"
-CLEANED = ("customers", "orders", "items", "returns")
+# The cleaned tables, with the keys that every row of them holds.
+CLEANED = {
+    "customers": CUSTOMERS.required,
+    "orders": ORDERS.required,
+    "items": ORDER_ITEMS.required,
+    "returns": RETURNS.required,
+}
 PUBLISHED = (CUSTOMER_REFUNDS, REFUNDS_WITH_NET, REVENUE_BY_CATEGORY_MONTH)
 PARTITION_COLUMNS = ("year", "month")
 
@@ -103,12 +110,19 @@ class JobReport:
 
 
 def store_cleaned(shop: Shop, output_root: str) -> None:
-    """Write the cleaned tables and let everything that the shop derives later start from the stored ones."""
-    for name in CLEANED:
+    """Write the cleaned tables and let everything that the shop derives later start from the stored ones.
+
+    Tables of orders are joined with each other again and again, so they are stored in buckets of
+    their order id. Customers are not: adaptive execution can split the orders of a customer who
+    has very many only if it deals both sides of the join.
+    """
+    for name, required in CLEANED.items():
         table = getattr(shop, name)
         path = dataset_path(output_root, f"cleaned_{name}")
-        write_dataset(table, path)
-        setattr(shop, name, read_dataset(shop.spark, path, table.schema))
+        buckets = Buckets("order_id", min(shop.tasks, MOST_BUCKETS)) if name != "customers" else None
+        write_dataset(table, path, buckets=buckets, counted=False)
+        # Cleaned rows hold their keys. Saying so makes all joins read a table alike, and what is read alike is shuffled once.
+        setattr(shop, name, cleaning.drop_null_keys(read_dataset(shop.spark, path, table.schema, buckets), required))
 
 
 def run_job(spark: SparkSession, input_root: str, output_root: str, fmt: str = "parquet") -> JobReport:

@@ -100,7 +100,9 @@ class Shop:
 
     @cached_property
     def returns_customers(self) -> DataFrame:
-        return enrich.returns_with_customers(self.returns, self.enriched_orders)
+        # Orders without a return would drop out in the end, so they don't go through the join with the customers.
+        returned = enrich.returned_orders(self.orders, self.returns)
+        return enrich.returns_with_customers(self.returns, enrich.orders_with_customers(returned, self.customers))
 
     @cached_property
     def refund_totals(self) -> DataFrame:

@@ -111,6 +111,16 @@ def task_settings(spark: SparkSession, tasks: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def one_open_file(spark: SparkSession) -> Iterator[None]:
+    """Settings for writing rows into buckets that are dealt already: a task writes them as they come.
+
+    Without this, Spark sorts the rows of each task by bucket first. It still does in a task that gets several buckets.
+    """
+    with _settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "1"}):
+        yield
+
+
 def stored(rows: DataFrame, name: str, tasks: int) -> DataFrame:
     """Rows computed under ``task_settings``, written to a fresh folder and read back."""
     spark = rows.sparkSession

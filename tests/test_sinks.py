@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from orderlens.sources.sinks import next_version, read_dataset, write_dataset
+from orderlens.sources.sinks import Buckets, next_version, read_dataset, write_dataset
 
 
 def test_readers_keep_the_old_rows_until_the_new_ones_are_whole(spark, scratch):
@@ -36,3 +36,22 @@ def test_a_dataset_can_be_rewritten_from_itself(spark, scratch):
     write_dataset(spark.range(10), path)
     stored = read_dataset(spark, path, spark.range(1).schema)
     assert write_dataset(stored.where("id < 4"), path) == 4
+
+
+def test_datasets_in_buckets_of_one_key_are_joined_without_a_shuffle(spark, scratch):
+    tables = [t.name for t in spark.catalog.listTables()]
+    orders = spark.createDataFrame([("a", 1), ("b", 2), ("b", 2), (None, 3)], "order_id string, total int")
+    lines = spark.createDataFrame([("a", "x"), ("a", "x"), ("b", "y"), ("c", None), (None, "z")], "order_id string, item string")
+    stored = []
+    for name, rows in (("orders", orders), ("lines of the shop's", lines)):
+        path, buckets = os.path.join(scratch, name), Buckets("order_id", 5)
+        assert read_dataset(spark, path, rows.schema, buckets).count() == 0
+        assert write_dataset(rows.limit(1), path, buckets=buckets) == 1
+        assert write_dataset(rows.repartition(5, "order_id"), path, buckets=buckets) == rows.count()
+        stored.append(read_dataset(spark, path, rows.schema, buckets))
+        for found in (stored[-1], read_dataset(spark, path, rows.schema)):
+            assert sorted(found.collect(), key=str) == sorted(rows.collect(), key=str)
+    joined = stored[0].hint("merge").join(stored[1], "order_id")
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, joined.collect())) == [("a", 1, "x"), ("a", 1, "x"), ("b", 2, "y"), ("b", 2, "y")]
+    assert [t.name for t in spark.catalog.listTables()] == tables
