stage_previews: compute the returns with their customers once for all stages

Symptom: The previews read the cleaned orders again for each stage that shows returns, and filled the disk with shuffled rows.
Evidence: Four stages start from the returns with their customers, and two of them from the order's net as well; each computed these joins anew.
Fix: Keep both results, in memory or on disk, while the previews are computed. The stages also use the stored buckets of the batch job.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2972 -> 2678 s, shuffle 10.74 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 7.72 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 12504 -> 8318 s, shuffle 66.31 -> 36.64 GB, spill 0.62 -> 0.53 GB, read 30.62 -> 48.30 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 1611 -> 1678 MB; with hot keys, at 1 GB of input CPU 2733 -> 2122 s, shuffle 10.19 -> 5.42 GB, spill 0.31 -> 0.23 GB, read 4.87 -> 7.37 GB, longest task 65 -> 60 s, peak JVM execution memory of a task 1812 -> 1812 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -70,4 +71,10 @@ def stage_previews(spark: SparkSession, root: str) -> DataFrame:
     shop = Shop(spark, root)
     with task_settings(spark, shop.tasks):
         store_cleaned(shop, work_dir(spark, "previews"))
-        return stored(preview(stages(shop)), "preview-rows", shop.tasks)
+        # Four stages start from the returns with their customers, two of them from those with the order's net.
+        shared = [rows.persist(StorageLevel.MEMORY_AND_DISK) for rows in (shop.returns_customers, shop.refund_net)]
+        try:
+            return stored(preview(stages(shop)), "preview-rows", shop.tasks)
+        finally:
+            for rows in shared:
+                rows.unpersist()

@@ -22,3 +22,10 @@ def test_records_are_rows_of_their_stage(spark):
         rows = Counter(r.record for r in previews.as_records(table).collect())
         assert not shown[name] - rows, name
         assert sorted(numbers[name]) == list(range(1, min(20, rows.total()) + 1)), name
+
+
+def test_stages_of_returns_start_from_the_same_rows(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(previews, "stored", lambda rows, *_: plans.append(rows._jdf.queryExecution().executedPlan().toString()))
+    previews.stage_previews(spark, os.path.join(data_root(), "sf0.001"))
+    assert plans[0].count("InMemoryTableScan") >= 4
